@@ -34,3 +34,9 @@ def assert_same(spark_rows, duck_rows):
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
         assert x == y, (x, y)
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan, as ``df.explain("formatted")`` prints it."""
+    jvm = df.sparkSession._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
