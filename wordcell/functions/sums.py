@@ -37,9 +37,9 @@ def wrapping_sum(c: Column | str) -> Column:
     """
     col = (F.col(c) if isinstance(c, str) else c).cast(T.DecimalType(28, 0))
     exact = F.sum(col)
-    shifted = F.pmod(exact + F.lit(_TWO_63).cast(T.DecimalType(38, 0)),
-                     F.lit(_TWO_64).cast(T.DecimalType(38, 0)))
-    return (shifted - F.lit(_TWO_63).cast(T.DecimalType(38, 0))).cast("bigint")
+    two_63 = F.lit(str(_TWO_63)).cast(T.DecimalType(38, 0))
+    two_64 = F.lit(str(_TWO_64)).cast(T.DecimalType(38, 0))
+    return (F.pmod(exact + two_63, two_64) - two_63).cast("bigint")
 
 
 def typed_sum(df: DataFrame, *columns: str) -> Column:
