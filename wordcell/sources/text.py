@@ -49,11 +49,9 @@ def write_key_values(df: DataFrame, key: str, value: str, path: str, mode: str =
 
 def read_key_values(spark: SparkSession, path: str) -> DataFrame:
     """(key, value) from ``key TAB value`` lines, split at the first tab."""
-    raw = read_lines(spark, path)
-    pos = F.instr("line", "\t")
+    raw = read_lines(spark, path).where(F.instr("line", "\t") > 0)
     return raw.select(F.expr("substring(line, 1, instr(line, '\t') - 1)").alias("key"),
-                      F.expr("substring(line, instr(line, '\t') + 1)").alias("value")) \
-        .where(pos > 0)
+                      F.expr("substring(line, instr(line, '\t') + 1)").alias("value"))
 
 
 def write_lines(df: DataFrame, text: str, path: str, options: Mapping[str, str] | None = None) -> str:
