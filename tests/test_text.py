@@ -68,3 +68,27 @@ def test_sorted_word_count_is_in_byte_order(spark, sf001):
     words = [r.word for r in df.collect()]
     enc = [w.encode("utf-8") for w in words]
     assert enc == sorted(enc) and len(set(enc)) == len(enc)
+
+
+def test_write_key_values_modes(spark, sf001, tmp_path):
+    from wordcell.sources.text import read_key_values, write_key_values
+    got = {(r.key, int(r.value)) for r in q.write_key_values(spark, sf001).collect()}
+    assert got == {(r.word, r["count"]) for r in q.word_count(spark, sf001).collect()}
+    df = spark.createDataFrame([("a", 1)], "k string, v long")
+    out = str(tmp_path / "kv")
+    write_key_values(df, "k", "v", out)
+    write_key_values(spark.createDataFrame([("b", 2)], "k string, v long"), "k", "v", out)
+    assert [(r.key, r.value) for r in read_key_values(spark, out).collect()] == [("b", "2")]
+    write_key_values(df, "k", "v", out, mode="new-run", run_id="r1")
+    with pytest.raises(Exception):
+        write_key_values(df, "k", "v", out, mode="new-run", run_id="r1")
+
+
+def test_write_lines_round_trip(spark, sf001):
+    got = sorted(r.line for r in q.write_lines(spark, sf001).collect())
+    src = [r.line for r in spark.read.parquet(f"{sf001}/text_lines.parquet").where("line IS NOT NULL").collect()]
+    want = []
+    for x in src:
+        parts = x.replace("\r\n", "\n").replace("\r", "\n").split("\n")
+        want += parts[:-1] if x.endswith("\r") else parts
+    assert got == sorted(want)

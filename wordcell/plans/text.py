@@ -106,3 +106,19 @@ words AS (
 SELECT l.path, lines, bytes, tokens, CAST(coalesce(distinct_words, 0) AS BIGINT) AS distinct_words
 FROM lines l LEFT JOIN words w ON l.path = w.path
 """
+
+
+def write_key_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts written as ``word TAB count`` lines into a new run directory, read back."""
+    from ..sources.text import read_key_values, write_key_values as write
+    run_root = new_path(spark, "key_values")
+    out = write(ops.word_count(_lines(spark, tables_dir)), "word", "count", run_root, mode="new-run",
+                run_id="run-1")
+    return read_key_values(spark, out)
+
+
+def write_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-NULL line exported as a text dataset with a replication factor, read back."""
+    from ..sources.text import read_lines, write_lines as write
+    out = write(_lines(spark, tables_dir), "line", new_path(spark, "lines"), {"dfs.replication": "1"})
+    return read_lines(spark, out)

@@ -23,8 +23,8 @@ def read_lines(spark: SparkSession, paths: str | list[str], recursive: bool = Tr
 
 def read_lines_with_path(spark: SparkSession, paths: str | list[str], recursive: bool = True) -> DataFrame:
     """(path, line): each line tagged with the URI of its file, percent-encoding undone."""
-    return read_lines(spark, paths, recursive).select(
-        F.url_decode(F.col("_metadata.file_path")).alias("path"), "line")
+    uri = F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")
+    return read_lines(spark, paths, recursive).select(F.url_decode(uri).alias("path"), "line")
 
 
 def write_key_values(df: DataFrame, key: str, value: str, path: str, mode: str = "overwrite",
@@ -75,11 +75,12 @@ def append_lines(df: DataFrame, text: str, path: str) -> str:
 def file_inventory(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """(path, length, modified) of every non-empty file under ``paths``.
 
-    The binary-file source lists files in parallel; the ``content`` column is never
-    selected, so no file is read.
+    The binary-file source lists files in parallel and reports plain (not
+    percent-encoded) paths; the ``content`` column is never selected, so no file is
+    read.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths))
-    return files.select(F.url_decode("path").alias("path"), F.col("length").cast("bigint").alias("length"),
+    return files.select("path", F.col("length").cast("bigint").alias("length"),
                         F.col("modificationTime").alias("modified")).where(F.col("length") > 0)
 
 
