@@ -209,9 +209,21 @@ def split_mutations(mutations: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
     return puts, guarded, deletes
 
 
-def apply_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
-    """Deletes, guarded puts and puts against one snapshot, then one cell per coordinate."""
+def apply_mutations(cells: DataFrame, mutations: DataFrame, cells_are_latest: bool = False) -> DataFrame:
+    """Deletes, guarded puts and puts against one snapshot, then one cell per coordinate.
+
+    Every effect of a mutation stays inside the row it names, so only rows named by
+    ``mutations`` go through the delete, guard and merge steps; other rows pass
+    through (reduced to their newest cells unless ``cells_are_latest``).  When the set
+    of touched row keys is small, Spark broadcasts it and the untouched bulk of the
+    table is never shuffled.
+    """
+    touched = mutations.select("row_key")
+    affected = cells.join(touched, "row_key", "left_semi")
+    untouched = cells.join(touched, "row_key", "left_anti")
     puts, guarded, deletes = split_mutations(mutations)
-    remaining = delete_cells(cells, deletes)
-    applying = apply_guarded_puts(cells, guarded)
-    return merge_puts(remaining, puts.unionByName(applying))
+    remaining = delete_cells(affected, deletes)
+    applying = apply_guarded_puts(affected, guarded)
+    changed = merge_puts(remaining, puts.unionByName(applying))
+    kept = untouched.select(*CELL_COLUMNS) if cells_are_latest else latest_cells(untouched)
+    return kept.unionByName(changed)

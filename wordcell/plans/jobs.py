@@ -25,7 +25,7 @@ from ..schemas import CELL_MUTATIONS_SCHEMA, PAIR_LINES_SCHEMA, PERSON_DOCS_SCHE
 from ..sources.cells import read_cells, write_cells
 from ..sources.documents import read_documents, write_documents
 from ..sources.text import read_key_values, read_lines, read_lines_with_path, write_key_values
-from ..storage import new_path
+from ..storage import new_path, spread
 
 # Version given to every cell written by a product load: 2026-07-01T00:00:00Z in milliseconds.
 LOAD_VERSION = 1782864000000
@@ -35,7 +35,7 @@ def _text_input(spark: SparkSession, source: str, fmt: str, with_path: bool) ->
     if fmt == "text":
         return read_lines_with_path(spark, source) if with_path else read_lines(spark, source)
     if fmt == "parquet":
-        lines = spark.read.schema(TEXT_LINES_SCHEMA).parquet(source)
+        lines = spread(spark.read.schema(TEXT_LINES_SCHEMA).parquet(source))
         return lines.select("path", "line") if with_path else lines.select("line")
     raise ValueError(f"unknown input format {fmt!r}")
 
@@ -160,7 +160,8 @@ def mutation_batches_job(spark: SparkSession, mutations_source: str, cells_sourc
     batch_ids = sorted(r.batch_id for r in mutations.select("batch_id").distinct().collect())
     current = cells_source
     for i, batch in enumerate(batch_ids):
-        state = cell_ops.apply_mutations(read_cells(spark, current), mutations.where(F.col("batch_id") == batch))
+        state = cell_ops.apply_mutations(read_cells(spark, current), mutations.where(F.col("batch_id") == batch),
+                                         cells_are_latest=i > 0)
         if i == len(batch_ids) - 1:
             return write_cells(state, target)
         current = new_path(spark, f"mutation-batch-{batch}")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import text as ops
-from ..storage import new_path, read_table
+from ..storage import new_path, read_table, spread
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines")
+    return spread(read_table(spark, tables_dir, "text_lines"))
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:

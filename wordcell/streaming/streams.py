@@ -200,10 +200,10 @@ def start_cell_mutations(spark: SparkSession, source: str, initial: str, version
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = initial if batch_id == 0 else _batch_dir(versions, batch_id - 1)
-        state = cell_ops.apply_mutations(read_cells(spark, previous), batch)
-        target = _batch_dir(versions, batch_id)
-        (state.repartitionByRange("row_key").sortWithinPartitions(*cell_ops.CELL_COLUMNS[:4])
-         .write.mode("overwrite").parquet(target))
+        changes = batch.persist()
+        state = cell_ops.apply_mutations(read_cells(spark, previous), changes, cells_are_latest=batch_id > 0)
+        state.write.mode("overwrite").parquet(_batch_dir(versions, batch_id))
+        changes.unpersist()
 
     return _start(mutations, handle, checkpoint, "append", available_now)
 
