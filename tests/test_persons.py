@@ -10,7 +10,7 @@ DOCS = [
     ("g", '{"name":"G"}'), ("h", '{"name":"H","age":"abc"}'), ("i", '{"name":"I","age":"NaN"}'),
     ("j", '{"name":"J","age":1e20}'), ("k", '{"age":30}'), ("l", '{"name":null,"age":30}'),
     ("m", '{"name":"M","age":{"$numberInt":"3"}}'), ("n", '{"name":"N","age":30'), ("o", '[1]'),
-    ("p", '{"age": " 18.5 ", "name": " P "}'), ("q", '{"name":"Q","age":true}'), ("r", ''),
+    ("p", '{"age": " 18.5 ", "name": " P "}'), ("q", '{"name":"Q","age":true}'), ("r", ''), ("s", '{"name":"S","age":3} trailing'),
 ]
 
 
@@ -22,7 +22,7 @@ def test_classification(spark):
     assert {k: v[0] for k, v in got.items() if v[0] is not None} == {
         "f": "missing_age", "g": "missing_age", "h": "bad_age", "i": "bad_age", "j": "bad_age",
         "k": "missing_name", "l": "missing_name", "n": "malformed", "o": "malformed",
-        "q": "bad_age", "r": "malformed"}
+        "q": "bad_age", "r": "malformed", "s": "malformed"}
 
 
 def test_bind_keeps_source_text(spark):

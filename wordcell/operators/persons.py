@@ -27,8 +27,14 @@ def bind(doc: Column) -> Column:
     return F.from_json(doc, _BIND_SCHEMA, _BIND_OPTIONS)
 
 
-def is_object(bound: Column) -> Column:
-    return bound.isNotNull() & bound["_corrupt"].isNull()
+# Java regex: text that starts with '{' and ends with '}', apart from JSON whitespace.
+OBJECT_SHAPE = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
+
+
+def is_object(bound: Column, doc: Column | None = None) -> Column:
+    """The document parsed as one JSON object, with nothing after it."""
+    ok = bound.isNotNull() & bound["_corrupt"].isNull()
+    return ok if doc is None else ok & doc.rlike(OBJECT_SHAPE)
 
 
 def _number_text(age_text: Column) -> Column:
@@ -50,13 +56,14 @@ def classify_persons(df: DataFrame, doc: str = "doc") -> DataFrame:
     b = bind(F.col(doc))
     bound = df.withColumn("_b", b)
     age = whole_age(F.col("_b.age"))
-    reason = (F.when(~is_object(F.col("_b")), F.lit("malformed"))
+    valid = is_object(F.col("_b"), F.col(doc))
+    reason = (F.when(~valid, F.lit("malformed"))
               .when(F.col("_b.name").isNull(), F.lit("missing_name"))
               .when(F.col("_b.age").isNull(), F.lit("missing_age"))
               .when(age.isNull(), F.lit("bad_age")))
     return (bound.withColumn("reason", reason)
-            .withColumn("name", F.when(is_object(F.col("_b")), F.col("_b.name")))
-            .withColumn("age", F.when(is_object(F.col("_b")), age))
+            .withColumn("name", F.when(valid, F.col("_b.name")))
+            .withColumn("age", F.when(valid, age))
             .drop("_b"))
 
 
@@ -101,7 +108,7 @@ def bind_documents(df: DataFrame, doc: str = "doc", keep: tuple[str, ...] = ("oi
     is not a JSON object has ``corrupt`` true and NULL fields.
     """
     b = F.col("_b")
-    ok = is_object(b)
+    ok = is_object(b, F.col(doc))
     source = F.try_element_at(F.regexp_extract_all(F.col(doc), F.lit(AGE_SOURCE), 1), F.lit(-1))
     age = (F.when(b["age"].isNull(), F.lit(None))
            .when(F.startswith(source, F.lit('"')) | source.isNull(), b["age"])

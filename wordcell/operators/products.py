@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.attributes import attribute_map, attribute_tokens, has_key, value_of
 from .cells import merge_puts, select_column
+from .persons import OBJECT_SHAPE
 
 # Keys read from the attribute text, and the names they load into.
 PRODUCT_KEYS = (("p_id", "id"), ("p_name", "name"), ("price", "price"))
@@ -69,7 +70,7 @@ _JSON_SCHEMA = "p_id STRING, p_name STRING, price STRING, _corrupt STRING"
 def classify_products_json(contents: DataFrame, content: str = "content") -> DataFrame:
     """Like ``classify_products`` but parsing real JSON; non-objects are ``missing_id``."""
     j = F.from_json(F.col(content), _JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    ok = F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
+    ok = F.col("_j").isNotNull() & F.col("_j._corrupt").isNull() & F.col(content).rlike(OBJECT_SHAPE)
     reason = (F.when(F.col(content).isNull(), F.lit("missing_content"))
               .when(~ok | F.col("_j.p_id").isNull(), F.lit("missing_id"))
               .when(F.col("_j.p_name").isNull() | F.col("_j.price").isNull(), F.lit("missing_field")))
