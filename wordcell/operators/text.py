@@ -70,18 +70,18 @@ def file_word_totals(df: DataFrame, doc: str = "path", text: str = "line") -> Da
     """Per document: lines (NULL lines included), bytes, tokens and distinct words.
 
     ``bytes`` counts each non-NULL line's UTF-8 length plus one line end.  Line
-    statistics need no explode; word statistics reuse the (word, doc) partial counts.
-    Both sides are aggregated to one row per document before they are joined.
+    statistics need no tokenizing; token and distinct-word totals come from the
+    (doc, word) partial counts, so each line is tokenized once.  Both sides are one
+    row per document before they are joined.
     """
     line_stats = df.groupBy(doc).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(F.octet_length(text) + 1), F.lit(0)).cast("bigint").alias("bytes"),
-        F.coalesce(F.sum(F.size(tokens(text))), F.lit(0)).cast("bigint").alias("tokens"),
-    )
-    distinct = (words(df, text, keep=(doc,)).select(doc, "word").distinct()
-                .groupBy(doc).agg(F.count(F.lit(1)).alias("distinct_words")))
-    return (line_stats.join(distinct, doc, "left")
-            .select(doc, "lines", "bytes", "tokens",
+        F.coalesce(F.sum(F.octet_length(text) + 1), F.lit(0)).cast("bigint").alias("bytes"))
+    word_stats = (term_frequencies(df, doc, text).groupBy(doc)
+                  .agg(F.sum("tf").alias("tokens"), F.count(F.lit(1)).alias("distinct_words")))
+    return (line_stats.join(word_stats, doc, "left")
+            .select(doc, "lines", "bytes",
+                    F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),
                     F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words")))
 
 
@@ -103,9 +103,11 @@ def frequent_words(df: DataFrame, text: str = "line", support: float = 0.001) ->
     """(word, count_estimate): every word making up at least ``support`` of all tokens.
 
     The counts are the exact per-word counts, so they satisfy any one-sided error
-    bound; the total is a scalar subquery, so no row is joined to a global value.
+    bound.  The total is a scalar subquery over the same word counts, whose shuffle
+    Spark reuses, so the text is tokenized once and no row is joined to a global value.
     """
-    total = token_total(df, text).scalar()
-    return (word_count(df, text)
+    counts = word_count(df, text)
+    total = counts.agg(F.sum("count")).scalar()
+    return (counts
             .filter(F.col("count") >= F.lit(support) * total)
             .select("word", F.col("count").alias("count_estimate")))

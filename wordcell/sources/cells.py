@@ -19,8 +19,13 @@ def read_cells(spark: SparkSession, source: str) -> DataFrame:
 
 
 def write_cells(cells: DataFrame, target: str, partitions: int | None = None) -> str:
-    """Write cells to ``target`` in row-key order; fails if ``target`` exists."""
-    ranged = cells.repartitionByRange(partitions, "row_key") if partitions else cells.repartitionByRange("row_key")
-    (ranged.sortWithinPartitions("row_key", "family", "qualifier", "version")
+    """Write cells to ``target`` in row-key order; fails if ``target`` exists.
+
+    Ranges are cut on the whole cell key, so a row key holding a large share of all
+    cells spreads over several files while files stay ordered by row key.
+    """
+    key = ["row_key", "family", "qualifier", "version"]
+    ranged = cells.repartitionByRange(partitions, *key) if partitions else cells.repartitionByRange(*key)
+    (ranged.sortWithinPartitions(*key)
            .write.mode("errorifexists").parquet(target))
     return target
