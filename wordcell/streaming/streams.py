@@ -137,19 +137,39 @@ def read_quarantine(spark: SparkSession, quarantine: str, schema: str) -> DataFr
 
 # ---- product load ------------------------------------------------------------------
 
-_STATUS = "source_row_key STRING, reason STRING, id STRING, name STRING, price STRING"
+_ROWS = "source_row_key STRING, reason STRING, id STRING, name STRING, price STRING"
+_CLAIMS = "source_row_key STRING, id STRING, name STRING, price STRING, live BOOLEAN"
 _WINNERS = "id STRING, name STRING, price STRING, source_row_key STRING"
+# Hash buckets of the product logs: a batch reads only the buckets its keys fall in.
+LOG_BUCKETS = 64
 
 
-def start_product_load(spark: SparkSession, source: str, status_table: str, winners_table: str,
+def _bucket(col: str) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(LOG_BUCKETS)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _buckets_of(df: DataFrame, col: str) -> list[int]:
+    """The distinct bucket numbers in ``df`` (at most LOG_BUCKETS values)."""
+    return [r[0] for r in df.select(col).distinct().collect() if r[0] is not None]
+
+
+def start_product_load(spark: SparkSession, source: str, rows_log: str, claims_log: str, winners_table: str,
                        checkpoint: str, files_per_batch: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Load product rows as their cells arrive.
 
     A stateful aggregation keeps each source row's newest content.  Each batch
-    re-validates the rows whose content changed, logs their status, and recomputes
-    the winner of every product id those rows claim now or claimed before; an id
-    left without a valid row is logged without a winner.
+    re-validates the rows whose content changed and logs their status by row bucket.
+    Valid rows log a live claim on their product id; a row that stops claiming an id
+    logs a tombstone for it.  Claims are bucketed by id, so recomputing the winner of
+    the ids a batch touched reads only those ids' buckets; the winners are logged as
+    the product table's changes for the batch.
     """
     cells = read_arrivals(spark, source, CELL_SCHEMA, files_per_batch)
     content = (F.max(F.when((F.col("family") == "f") & (F.col("qualifier") == "content"),
@@ -157,19 +177,36 @@ def start_product_load(spark: SparkSession, source: str, status_table: str, winn
     rows = cells.groupBy("row_key").agg(content.alias("content")).withColumnRenamed("row_key", "source_row_key")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        status = product_ops.classify_products(batch).select("source_row_key", "reason", "id", "name", "price")
-        _write_batch(status, status_table, batch_id)
-        history = _read_changes(spark, status_table, _STATUS).where(F.col("batch_id") <= batch_id)
-        touched = history.where(F.col("batch_id") == batch_id).select("source_row_key")
-        earlier = _latest(history.where(F.col("batch_id") < batch_id).join(touched, "source_row_key", "left_semi"),
-                          ["source_row_key"], ["id"])
-        ids = (history.where(F.col("batch_id") == batch_id).select("id")
-               .unionByName(earlier.select("id")).where(F.col("id").isNotNull()).distinct())
-        current = (_latest(history, ["source_row_key"], ["reason", "id", "name", "price"])
+        status = (product_ops.classify_products(batch).select("source_row_key", "reason", "id", "name", "price")
+                  .withColumn("row_bucket", _bucket("source_row_key")).persist())
+        prior = spark.createDataFrame([], "source_row_key STRING, id STRING")
+        if _exists(spark, rows_log):
+            earlier = (spark.read.schema(f"{_ROWS}, batch_id BIGINT, row_bucket INT").parquet(rows_log)
+                       .where(F.col("row_bucket").isin(_buckets_of(status, "row_bucket"))
+                              & (F.col("batch_id") < batch_id))
+                       .join(status.select("source_row_key"), "source_row_key", "left_semi"))
+            prior = _latest(earlier, ["source_row_key"], ["id"])
+        status.write.mode("overwrite").partitionBy("row_bucket").parquet(_batch_dir(rows_log, batch_id))
+        live = status.where(F.col("reason").isNull()).select(
+            "source_row_key", "id", "name", "price", F.lit(True).alias("live"))
+        now = status.select("source_row_key", F.col("id").alias("_now"), "reason")
+        dropped = (prior.join(now, "source_row_key")
+                   .where(F.col("id").isNotNull() & (F.col("reason").isNotNull() | ~F.col("_now").eqNullSafe(F.col("id"))))
+                   .select("source_row_key", "id", F.lit(None).cast("string").alias("name"),
+                           F.lit(None).cast("string").alias("price"), F.lit(False).alias("live")))
+        claims = live.unionByName(dropped).withColumn("id_bucket", _bucket("id")).persist()
+        claims.write.mode("overwrite").partitionBy("id_bucket").parquet(_batch_dir(claims_log, batch_id))
+        ids = claims.select("id").distinct()
+        history = (spark.read.schema(f"{_CLAIMS}, batch_id BIGINT, id_bucket INT").parquet(claims_log)
+                   .where(F.col("id_bucket").isin(_buckets_of(claims, "id_bucket"))
+                          & (F.col("batch_id") <= batch_id))
                    .join(ids, "id", "left_semi"))
-        winners = product_ops.latest_by_key(current.where(F.col("reason").isNull()))
+        current = _latest(history, ["source_row_key", "id"], ["live", "name", "price"]).where("live")
+        winners = product_ops.latest_by_key(current)
         _write_batch(ids.join(winners, "id", "left").select("id", "name", "price", "source_row_key"),
                      winners_table, batch_id)
+        claims.unpersist()
+        status.unpersist()
 
     return _start(rows, handle, checkpoint, "update", available_now)
 
@@ -181,9 +218,10 @@ def read_product_table(spark: SparkSession, existing: DataFrame, winners_table:
     return cell_ops.merge_puts(existing, puts.select(*cell_ops.CELL_COLUMNS))
 
 
-def read_product_rejects(spark: SparkSession, status_table: str) -> DataFrame:
+def read_product_rejects(spark: SparkSession, rows_log: str) -> DataFrame:
     """(source_row_key, reason) of rows whose newest status is a reject."""
-    status = _latest(_read_changes(spark, status_table, _STATUS), ["source_row_key"], ["reason"])
+    status = _latest(spark.read.schema(f"{_ROWS}, batch_id BIGINT, row_bucket INT").parquet(rows_log),
+                     ["source_row_key"], ["reason"])
     return status.where(F.col("reason").isNotNull())
 
 
