@@ -84,3 +84,15 @@ def test_cell_scans_equal_filtered_latest(spark, sf001):
     latest = cells.latest_cells(spark, sf001)
     want = latest.where((F.col("row_key") >= "row1") & (F.col("row_key") < "row5"))
     assert _set(cells.scan_range(spark, sf001)) == _set(want)
+
+
+def test_added_reports(spark, sf001):
+    from helpers import assert_same, duck
+    from wordcell.plans import quality
+    assert_same(text.top_words_per_file(spark, sf001).collect(),
+                duck(sf001, text.TOP_WORDS_PER_FILE_SQL, ["text_lines"]))
+    assert_same(cells.user_row_sizes(spark, sf001).collect(), duck(sf001, cells.USER_ROW_SIZES_SQL, ["user_cells"]))
+    assert_same(cells.cell_table_compaction(spark, sf001).collect(), duck(sf001, cells.LATEST_CELLS_SQL, ["user_cells"]))
+    summary = {(r.source, r.reason): r.rejected for r in quality.reject_summary(spark, sf001).collect()}
+    assert summary[("pair_lines", "field_count")] == pairs.pair_line_rejects(spark, sf001).where("reason = 'field_count'").count()
+    assert sum(v for (s, _), v in summary.items() if s == "person_docs") == persons.person_rejects(spark, sf001).count()

@@ -30,6 +30,18 @@ def latest_cells(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*COORD).agg(newest).select(*COORD, "_c.version", "_c.value")
 
 
+def row_sizes(cells: DataFrame) -> DataFrame:
+    """(row_key, cells, versions, bytes): coordinates, stored cells and value bytes per row.
+
+    Counted per coordinate first and then per row, both combined map-side, so a row
+    with very many cells or versions is never gathered in one place.
+    """
+    per_coordinate = cells.groupBy(*COORD).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("value")).alias("b"))
+    return per_coordinate.groupBy("row_key").agg(
+        F.count(F.lit(1)).alias("cells"), F.sum("n").alias("versions"), F.sum("b").cast("bigint").alias("bytes"))
+
+
 def key_range(start: str | None = None, stop: str | None = None) -> Column:
     """Row keys in [start, stop) in byte order; either bound may be left out."""
     cond = F.lit(True)

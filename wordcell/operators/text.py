@@ -111,3 +111,15 @@ def frequent_words(df: DataFrame, text: str = "line", support: float = 0.001) ->
     return (counts
             .filter(F.col("count") >= F.lit(support) * total)
             .select("word", F.col("count").alias("count_estimate")))
+
+
+def top_words(df: DataFrame, k: int = 10, doc: str = "path", text: str = "line") -> DataFrame:
+    """(doc, rank, word, tf): the ``k`` most frequent words of each document.
+
+    Ties are broken by word in byte order.  The ranking window sees one row per
+    distinct (document, word), never one per occurrence.
+    """
+    from pyspark.sql import Window
+    order = Window.partitionBy(doc).orderBy(F.col("tf").desc(), F.col("word"))
+    ranked = term_frequencies(df, doc, text).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select(doc, "rank", "word", "tf")

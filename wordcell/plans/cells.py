@@ -175,3 +175,21 @@ SELECT * FROM user_cells c
 WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.row_key = c.row_key AND t.family = c.family
                   AND t.qualifier = c.qualifier AND t.version = c.version)
 """
+
+
+def cell_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user table compacted to its newest cell per coordinate, written in row-key order, read back."""
+    target = write_cell_table(ops.latest_cells(_users(spark, tables_dir)), new_path(spark, "user_cells_compacted"))
+    return read_cell_table(spark, target)
+
+
+def user_row_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per row key: coordinates, stored versions and stored value bytes, to find oversized rows."""
+    return ops.row_sizes(_users(spark, tables_dir))
+
+
+USER_ROW_SIZES_SQL = """
+SELECT row_key, CAST(count(DISTINCT (family, qualifier)) AS BIGINT) AS cells,
+       CAST(count(*) AS BIGINT) AS versions, CAST(sum(octet_length(value)) AS BIGINT) AS bytes
+FROM user_cells GROUP BY row_key
+"""

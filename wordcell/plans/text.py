@@ -122,3 +122,16 @@ def write_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..sources.text import read_lines, write_lines as write
     out = write(_lines(spark, tables_dir), "line", new_path(spark, "lines"), {"dfs.replication": "1"})
     return read_lines(spark, out)
+
+
+def top_words_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent words of every file, ties broken by word."""
+    return ops.top_words(_lines(spark, tables_dir), k=10)
+
+
+TOP_WORDS_PER_FILE_SQL = f"""
+SELECT path, CAST(rank AS INTEGER) AS rank, word, tf FROM (
+  SELECT path, word, tf, row_number() OVER (PARTITION BY path ORDER BY tf DESC, encode(word)) AS rank
+  FROM ({TERM_FREQUENCIES_SQL}))
+WHERE rank <= 10
+"""
