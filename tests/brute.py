@@ -39,10 +39,11 @@ def apply_mutations(cells, mutations):
         elif c in snap:
             remove.add(c + (snap[c][0],))
     remaining = [x for x in cells if tuple(x[:4]) not in remove]
-    puts = [(m["row_key"], m["family"], m["qualifier"], m["version"], m["value"]) for m in muts if m["op"] == "put"]
+    puts = [(m["row_key"], m["family"], m["qualifier"], m["version"], m["value"]) for m in muts
+            if m["op"] == "put" and m["value"] is not None and m["version"] is not None]
     guarded = {}
     for m in muts:
-        if m["op"] == "put_if_absent":
+        if m["op"] == "put_if_absent" and m["version"] is not None:
             guarded.setdefault((m["row_key"], m["version"]), []).append(m)
     lowest = {}
     for rk, ver in guarded:
@@ -53,5 +54,6 @@ def apply_mutations(cells, mutations):
         ok = ver == lowest[rk] and (g is None or g[1] == b"")
         outcomes[(rk, ver)] = (len({r["qualifier"] for r in rows}), ok)
         if ok:
-            puts += [(r["row_key"], r["family"], r["qualifier"], r["version"], r["value"]) for r in rows]
+            puts += [(r["row_key"], r["family"], r["qualifier"], r["version"], r["value"])
+                     for r in rows if r["value"] is not None]
     return merge(remaining, puts), outcomes

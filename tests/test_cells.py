@@ -108,3 +108,14 @@ def test_write_cells_refuses_existing_target(spark, sf001):
     target = out.inputFiles()[0].rsplit("/", 1)[0]
     with pytest.raises(Exception):
         write_cells(out, target)
+
+
+def test_puts_without_version_or_value_carry_no_cell(spark):
+    t = cells(spark, [("r", "f", "a", 5, "old")])
+    muts = spark.createDataFrame(
+        [(1, 1, "put", "r", "f", "a", None, b"x", None), (2, 1, "put", "r", "f", "a", 5, None, None),
+         (3, 1, "put", "r", "f", "b", 6, b"new", None)],
+        "mutation_id long, batch_id int, op string, row_key string, family string, qualifier string, "
+        "version long, value binary, guard_qualifier string")
+    got = {(r.qualifier, r.version, bytes(r.value)) for r in ops.apply_mutations(t, muts).collect()}
+    assert got == {("a", 5, b"old"), ("b", 6, b"new")}

@@ -206,7 +206,8 @@ def guarded_put_outcomes(cells: DataFrame, guarded: DataFrame, guard_family: str
 def apply_guarded_puts(cells: DataFrame, guarded: DataFrame, guard_family: str = "f") -> DataFrame:
     """The cells of the guarded puts that apply, as ordinary puts."""
     applied = guarded_put_outcomes(cells, guarded, guard_family).where("applied").select("row_key", "version")
-    return guarded.join(applied, ["row_key", "version"], "left_semi").select(*CELL_COLUMNS)
+    return (guarded.join(applied, ["row_key", "version"], "left_semi")
+            .where(F.col("value").isNotNull()).select(*CELL_COLUMNS))
 
 
 def split_mutations(mutations: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -214,9 +215,14 @@ def split_mutations(mutations: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
 
     Mutations delivered twice are identical rows, and every rule below is a maximum,
     a semi join or an anti join, so repeats need no separate de-duplication pass.
+    A put needs a version and a value to carry a cell, since tables never hold
+    NULL versions or values; a guarded put is identified by its version.
     """
-    puts = mutations.where(F.col("op") == "put").select(*CELL_COLUMNS)
-    guarded = mutations.where(F.col("op") == "put_if_absent").select(*CELL_COLUMNS, "guard_qualifier")
+    has_version = F.col("version").isNotNull()
+    puts = (mutations.where((F.col("op") == "put") & has_version & F.col("value").isNotNull())
+            .select(*CELL_COLUMNS))
+    guarded = (mutations.where((F.col("op") == "put_if_absent") & has_version)
+               .select(*CELL_COLUMNS, "guard_qualifier"))
     deletes = mutations.where(F.col("op") == "delete").select(*COORD, "version")
     return puts, guarded, deletes
 

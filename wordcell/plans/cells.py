@@ -156,7 +156,8 @@ UPSERT_CELLS_SQL = """
 WITH c AS (
   SELECT row_key, family, qualifier, version, 0 AS is_put, value FROM user_cells
   UNION ALL
-  SELECT DISTINCT row_key, family, qualifier, version, 1 AS is_put, value FROM cell_mutations WHERE op = 'put')
+  SELECT DISTINCT row_key, family, qualifier, version, 1 AS is_put, value FROM cell_mutations
+  WHERE op = 'put' AND version IS NOT NULL AND value IS NOT NULL)
 SELECT row_key, family, qualifier,
        arg_max(version, (version, is_put, value)) AS version,
        arg_max(value, (version, is_put, value)) AS value
