@@ -75,6 +75,16 @@ def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
     return _latest(_read_changes(spark, table, "word STRING, count BIGINT"), ["word"], ["count"])
 
 
+def write_word_count_snapshot(spark: SparkSession, table: str, target: str) -> str:
+    """Write the current counts of the change log as a plain table at ``target`` (which must not exist).
+
+    The snapshot is also the log's compaction: readers can start from it instead of
+    replaying every batch folder.
+    """
+    read_word_counts(spark, table).write.mode("errorifexists").parquet(target)
+    return target
+
+
 # ---- inverted index ----------------------------------------------------------------
 
 def start_inverted_index(spark: SparkSession, source: str, table: str, checkpoint: str,
