@@ -56,3 +56,21 @@ def test_write_routed_files_sorted(spark, sf001):
     assert df.count() == q.parse_int_pairs(spark, sf001).count()
     bad = df.where("(bucket = 0) <> (pmod(first, 2) = 1)").count()
     assert bad == 0
+
+
+def test_strict_parsing_fails_on_non_integers(spark):
+    ok = spark.createDataFrame([(1, "1 2"), (2, "1 2 3")], "line_id long, line string")
+    assert [(r.first, r.second) for r in ops.parse_int_pairs(ok, strict=True).collect()] == [(1, 2)]
+    bad = spark.createDataFrame([(1, "1 2"), (2, "a b")], "line_id long, line string")
+    with pytest.raises(Exception):
+        ops.parse_int_pairs(bad, strict=True).collect()
+
+
+def test_generic_validation_rules(spark):
+    from pyspark.sql import functions as F
+    from wordcell.operators.validation import rejected_rows, require_fields
+    df = spark.createDataFrame([("a", 1), (None, 2), ("c", None), (None, None)], "name string, age int")
+    assert {r.name for r in require_fields(df, ["name", "age"]).collect()} == {"a"}
+    rej = {(r.name, r.age): r.reason for r in rejected_rows(
+        df, [("missing_name", F.col("name").isNull()), ("missing_age", F.col("age").isNull())]).collect()}
+    assert rej == {(None, 2): "missing_name", ("c", None): "missing_age", (None, None): "missing_name"}

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .validation import first_failure
+
 # Java regexes: one separator character, trailing separators, and a decimal integer field.
 SEPARATOR = r"[ \t\n\x0B\f\r]"
 TRAILING_SEPARATORS = r"[ \t\n\x0B\f\r]+$"
@@ -27,17 +29,27 @@ def classify_pairs(df: DataFrame, line: str = "line") -> DataFrame:
     n = F.size(fields)
     first = _int_field(F.get(fields, 0))
     second = _int_field(F.get(fields, 1))
-    reason = (F.when(n != 2, F.lit("field_count"))
-              .when(first.isNull() | second.isNull(), F.lit("not_integer")))
+    reason = first_failure([("field_count", n != 2), ("not_integer", first.isNull() | second.isNull())])
     return (df.withColumn("_reason", reason)
             .withColumn("first", F.when(F.col("_reason").isNull(), first))
             .withColumn("second", F.when(F.col("_reason").isNull(), second))
             .withColumnRenamed("_reason", "reason"))
 
 
-def parse_int_pairs(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Accepted lines only: the ``keep`` columns, ``first`` and ``second``."""
-    return classify_pairs(df, line).filter(F.col("reason").isNull()).select(*keep, "first", "second")
+def parse_int_pairs(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("line_id",),
+                    strict: bool = False) -> DataFrame:
+    """Accepted lines only: the ``keep`` columns, ``first`` and ``second``.
+
+    Lines without two fields are always dropped.  With ``strict``, a line with two
+    fields that are not both 32-bit integers fails the job instead of being dropped.
+    """
+    classified = classify_pairs(df, line)
+    if strict:
+        failure = F.concat(F.lit("not an integer pair: "), F.col(line))
+        classified = classified.withColumn(
+            "reason", F.when(F.col("reason") == "not_integer", F.raise_error(failure).cast("string"))
+            .otherwise(F.col("reason")))
+    return classified.filter(F.col("reason").isNull()).select(*keep, "first", "second")
 
 
 def pair_rejects(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .validation import first_failure
+
 # Fields read as text, so numbers, strings and objects all arrive for inspection.
 _BIND_SCHEMA = "name STRING, age STRING, city STRING, tags STRING, _corrupt STRING"
 _BIND_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
@@ -57,10 +59,8 @@ def classify_persons(df: DataFrame, doc: str = "doc") -> DataFrame:
     bound = df.withColumn("_b", b)
     age = whole_age(F.col("_b.age"))
     valid = is_object(F.col("_b"), F.col(doc))
-    reason = (F.when(~valid, F.lit("malformed"))
-              .when(F.col("_b.name").isNull(), F.lit("missing_name"))
-              .when(F.col("_b.age").isNull(), F.lit("missing_age"))
-              .when(age.isNull(), F.lit("bad_age")))
+    reason = first_failure([("malformed", ~valid), ("missing_name", F.col("_b.name").isNull()),
+                            ("missing_age", F.col("_b.age").isNull()), ("bad_age", age.isNull())])
     return (bound.withColumn("reason", reason)
             .withColumn("name", F.when(valid, F.col("_b.name")))
             .withColumn("age", F.when(valid, age))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.attributes import attribute_map, attribute_tokens, has_key, value_of
 from .cells import merge_puts, select_column
 from .persons import OBJECT_SHAPE
+from .validation import first_failure
 
 # Keys read from the attribute text, and the names they load into.
 PRODUCT_KEYS = (("p_id", "id"), ("p_name", "name"), ("price", "price"))
@@ -30,9 +31,9 @@ def select_content(cells: DataFrame, family: str = "f", qualifier: str = "conten
 def classify_products(contents: DataFrame, content: str = "content", dialect: str = "etl") -> DataFrame:
     """Adds ``id``, ``name``, ``price`` and ``reason`` (NULL for valid rows)."""
     toks = attribute_tokens(F.col(content), dialect)
-    reason = (F.when(F.col(content).isNull(), F.lit("missing_content"))
-              .when(~has_key(F.col("_t"), "p_id"), F.lit("missing_id"))
-              .when(~has_key(F.col("_t"), "p_name") | ~has_key(F.col("_t"), "price"), F.lit("missing_field")))
+    t = F.col("_t")
+    reason = first_failure([("missing_content", F.col(content).isNull()), ("missing_id", ~has_key(t, "p_id")),
+                            ("missing_field", ~has_key(t, "p_name") | ~has_key(t, "price"))])
     out = contents.withColumn("_t", toks).withColumn("reason", reason)
     for key, name in PRODUCT_KEYS:
         out = out.withColumn(name, value_of(F.col("_t"), key))
@@ -71,9 +72,9 @@ def classify_products_json(contents: DataFrame, content: str = "content") -> Dat
     """Like ``classify_products`` but parsing real JSON; non-objects are ``missing_id``."""
     j = F.from_json(F.col(content), _JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
     ok = F.col("_j").isNotNull() & F.col("_j._corrupt").isNull() & F.col(content).rlike(OBJECT_SHAPE)
-    reason = (F.when(F.col(content).isNull(), F.lit("missing_content"))
-              .when(~ok | F.col("_j.p_id").isNull(), F.lit("missing_id"))
-              .when(F.col("_j.p_name").isNull() | F.col("_j.price").isNull(), F.lit("missing_field")))
+    reason = first_failure([("missing_content", F.col(content).isNull()),
+                            ("missing_id", ~ok | F.col("_j.p_id").isNull()),
+                            ("missing_field", F.col("_j.p_name").isNull() | F.col("_j.price").isNull())])
     return (contents.withColumn("_j", j).withColumn("reason", reason)
             .withColumn("id", F.col("_j.p_id")).withColumn("name", F.col("_j.p_name"))
             .withColumn("price", F.col("_j.price")).drop("_j"))
