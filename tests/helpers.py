@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL over the same tables."""
+"""Comparison helpers: Spark results against DuckDB SQL stating the expected result over the same tables."""
 
 from __future__ import annotations
 

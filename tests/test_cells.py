@@ -90,7 +90,7 @@ def test_rows_cells_round_trip(spark, sf001):
     ("upsert_cells", q.UPSERT_CELLS_SQL, None),
     ("delete_columns", q.DELETE_COLUMNS_SQL, None),
 ])
-def test_cell_queries_match_reference_sql(spark, sf001, name, sql, cols):
+def test_cell_queries_match_duckdb_sql(spark, sf001, name, sql, cols):
     df = getattr(q, name)(spark, sf001)
     assert_same(df.collect(), duck(sf001, sql, ["user_cells", "user_rows", "cell_mutations"]))
 

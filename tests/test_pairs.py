@@ -30,11 +30,11 @@ def test_sorted_values_and_buckets(spark):
     ("parse_int_pairs", q.PARSED_PAIRS_SQL),
     ("pair_line_rejects", q.PAIR_REJECTS_SQL),
 ])
-def test_pair_queries_match_reference_sql(spark, sf001, name, sql):
+def test_pair_queries_match_duckdb_sql(spark, sf001, name, sql):
     assert_same(getattr(q, name)(spark, sf001).collect(), duck(sf001, sql, ["pair_lines"]))
 
 
-def test_sorted_values_match_reference_sql(spark, sf001):
+def test_sorted_values_match_duckdb_sql(spark, sf001):
     df = q.sorted_values_by_key(spark, sf001).select("first", "values_text")
     assert_same(df.collect(), duck(sf001, q.SORTED_VALUES_TEXT_SQL, ["pair_lines"]))
 

@@ -69,7 +69,7 @@ def test_winner_is_whole_record(spark):
     ("latest_product_by_id", q.LATEST_PRODUCT_BY_ID_SQL),
     ("duplicate_product_ids", q.DUPLICATE_PRODUCT_IDS_SQL),
 ])
-def test_product_queries_match_reference_sql(spark, sf001, name, sql):
+def test_product_queries_match_duckdb_sql(spark, sf001, name, sql):
     assert_same(getattr(q, name)(spark, sf001).collect(), duck(sf001, sql, ["product_cells"]))
 
 

@@ -32,7 +32,7 @@ def test_word_count_and_postings_small(spark):
     ("tokenize", q.TOKENS_SQL, None),
     ("inverted_index", q.INVERTED_INDEX_TEXT_SQL, ["word", "postings_text"]),
 ])
-def test_text_queries_match_reference_sql(spark, sf001, name, sql, cols):
+def test_text_queries_match_duckdb_sql(spark, sf001, name, sql, cols):
     df = getattr(q, name)(spark, sf001)
     if cols:
         df = df.select(*cols)

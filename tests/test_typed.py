@@ -40,7 +40,7 @@ def test_case_modes(spark):
     ("sum_floating", q.SUM_FLOATING_SQL),
     ("typed_sum", q.TYPED_SUM_SQL),
 ])
-def test_sum_queries_match_reference_sql(spark, sf001, name, sql):
+def test_sum_queries_match_duckdb_sql(spark, sf001, name, sql):
     assert_same(getattr(q, name)(spark, sf001).collect(), duck(sf001, sql, ["typed_rows"]))
 
 

@@ -148,7 +148,7 @@ def register_product_rows(spark: SparkSession, name: str = "product_rows") -> st
     return name
 
 
-# The fixed closing row the original table function emitted once.
+# The fixed closing row the product table function can append once per query.
 TRAILER_ROW = ("123456789", "close", "123")
 
 

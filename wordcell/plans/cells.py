@@ -109,7 +109,7 @@ def write_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_cell_table(spark, target)
 
 
-# Reference SQL (DuckDB) over views user_cells, user_rows and cell_mutations.
+# Expected results as DuckDB SQL, over views user_cells, user_rows and cell_mutations.
 LATEST_CELLS_SQL = """
 SELECT row_key, family, qualifier, max(version) AS version, arg_max(value, version) AS value
 FROM user_cells GROUP BY row_key, family, qualifier

@@ -41,7 +41,7 @@ def write_routed(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("bucket", "first", "second"))
 
 
-# Reference SQL (DuckDB) over a view named pair_lines.
+# Expected results as DuckDB SQL, over a view named pair_lines.
 _CLASSIFY_SQL = r"""
 WITH f AS (
   SELECT line_id, line,

@@ -73,7 +73,7 @@ def product_rows_with_trailer(spark: SparkSession, tables_dir: str) -> DataFrame
     return ops.with_trailer(product_rows(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over a view named product_cells.
+# Expected results as DuckDB SQL, over a view named product_cells.
 CONTENTS_SQL = """
 SELECT r.row_key AS source_row_key, decode(c.value) AS content
 FROM (SELECT DISTINCT row_key FROM product_cells) r

@@ -63,7 +63,7 @@ def sorted_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("word STRING, count BIGINT").parquet(out)
 
 
-# Reference SQL (DuckDB) for the exact text queries, over a view named text_lines.
+# Expected results as DuckDB SQL, for the exact text queries, over a view named text_lines.
 TOKENS_SQL = r"""
 SELECT line_id, CAST(pos - 1 AS INTEGER) AS position, toks[pos] AS word
 FROM (SELECT line_id, regexp_extract_all(line, '[^ \t\n\r\f]+') AS toks FROM text_lines) t,

@@ -52,7 +52,7 @@ def sql_convert_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql(f"SELECT row_id, {fn}(label) AS one_arg, {fn}(label, mode) AS two_arg FROM {view}")
 
 
-# Reference SQL (DuckDB) over a view named typed_rows.
+# Expected results as DuckDB SQL, over a view named typed_rows.
 SUM_INTEGRAL_SQL = """
 SELECT grp, CAST(sum(tiny) AS BIGINT) AS sum_tiny, CAST(sum(small) AS BIGINT) AS sum_small,
        CAST(sum(num) AS BIGINT) AS sum_num, CAST(sum(big) AS BIGINT) AS sum_big
