@@ -21,7 +21,8 @@ def test_int32_round_trip(spark):
 
 
 def test_users_scenario(spark):
-    # Put row1 with five columns, then rows 2-4, then a guarded put, a get, a delete and a scan.
+    # Made-up profile values. Put row1 with five columns, then rows 2-4, then a guarded put,
+    # a get, a delete and a scan.
     base = spark.createDataFrame([], CELL)
     row1 = spark.createDataFrame([("row1", "1", "Ann", 23, "555", "a@x", 1)],
                                  "row_key string, id string, name string, age int, phone string, email string, version long")

@@ -4,6 +4,7 @@ from wordcell.operators import pairs as ops
 from wordcell.plans import pairs as q
 from helpers import assert_same, duck
 
+# Lines made up for the test, some deliberately malformed.
 ACCEPTED = ["1 10", "1 9", "1\t9", "2 5  ", "-3 7", "+4 -2"]
 FIELD_COUNT = ["1  2", " 1 2", "1 2 3", "1", "", "   "]
 NOT_INTEGER = ["a b", "1 2.0", "1 2147483648", "１ 2", "x NULL"]
