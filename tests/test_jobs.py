@@ -121,3 +121,16 @@ def test_user_scan_export(spark, sf001):
     want = {(r.row_key, r.qualifier, r.text) for r in cells.render_cells(spark, sf001).collect()
             if "row1" <= r.row_key < "row5" and (r.qualifier.startswith("id") or r.qualifier.startswith("name"))}
     assert got == want
+
+
+def test_job_quarantines_equal_reject_queries(spark, sf001):
+    q1, q2, q3 = (new_path(spark, n) for n in ("q-pairs", "q-persons", "q-products"))
+    jobs.secondary_sort_job(spark, f"{sf001}/pair_lines.parquet", new_path(spark, "ss"), q1)
+    assert {tuple(r) for r in spark.read.parquet(q1).select("line_id", "line", "reason").collect()} == \
+        {tuple(r) for r in pairs.pair_line_rejects(spark, sf001).collect()}
+    jobs.age_histogram_job(spark, f"{sf001}/person_docs.parquet", new_path(spark, "ages"), q2)
+    assert {tuple(r) for r in spark.read.parquet(q2).collect()} == \
+        {tuple(r) for r in persons.person_rejects(spark, sf001).collect()}
+    jobs.product_etl_direct_job(spark, f"{sf001}/product_cells.parquet", new_path(spark, "puts"), q3)
+    assert {tuple(r) for r in spark.read.parquet(q3).collect()} == \
+        {tuple(r) for r in products.product_rejects(spark, sf001).collect()}

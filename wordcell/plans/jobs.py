@@ -31,6 +31,23 @@ from ..storage import new_path, spread
 LOAD_VERSION = 1782864000000
 
 
+def stage_classified(spark: SparkSession, classified: DataFrame, columns: Sequence[str], name: str) -> str:
+    """Write classified rows once, partitioned by ``reason``, and return the path.
+
+    The raw input is scanned and parsed a single time; the quarantine and the accepted
+    rows are then read from this compact table (accepted rows sit under the NULL
+    partition), which also cuts the lineage back to the raw input.
+    """
+    stage = new_path(spark, name)
+    classified.select(*columns, "reason").write.partitionBy("reason").parquet(stage)
+    return stage
+
+
+def _staged(spark: SparkSession, stage: str, schema: str, rejected: bool) -> DataFrame:
+    rows = spark.read.schema(f"{schema}, reason STRING").parquet(stage)
+    return rows.where(F.col("reason").isNotNull() if rejected else F.col("reason").isNull())
+
+
 def _text_input(spark: SparkSession, source: str, fmt: str, with_path: bool) -> DataFrame:
     if fmt == "text":
         return read_lines_with_path(spark, source) if with_path else read_lines(spark, source)
@@ -65,10 +82,12 @@ def secondary_sort_job(spark: SparkSession, source: str, output: str, quarantine
     writer's ordering, so every bucket's part files ascend in name order.
     """
     classified = pair_ops.classify_pairs(spark.read.schema(PAIR_LINES_SCHEMA).parquet(source))
-    (classified.where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
+    compact = classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    stage = stage_classified(spark, compact, ["line_id", "line", "first", "second"], "pairs-classified")
+    schema = "line_id BIGINT, line STRING, first INT, second INT"
+    (_staged(spark, stage, schema, True).select("line_id", "line", "reason")
      .write.mode("overwrite").parquet(quarantine))
-    grouped = pair_ops.sorted_values_by_key(
-        classified.where(F.col("reason").isNull()).select("first", "second"))
+    grouped = pair_ops.sorted_values_by_key(_staged(spark, stage, schema, False).select("first", "second"))
     (grouped.withColumn("bucket", pair_ops.parity_bucket("first"))
      .orderBy("bucket", "first")
      .select("bucket", F.concat_ws("\t", F.col("first").cast("string"), "values_text").alias("value"))
@@ -89,18 +108,21 @@ def age_histogram_job(spark: SparkSession, source: str, target: str, quarantine:
     appended to, so a rerun inserts its documents again.
     """
     docs = spark.read.schema(PERSON_DOCS_SCHEMA).parquet(source)
-    classified = person_ops.classify_persons(docs)
-    classified.where(F.col("reason").isNotNull()).select("oid", "reason").write.mode("overwrite").parquet(quarantine)
-    counts = person_ops.count_by_key(classified.where(F.col("reason").isNull()), "age")
+    stage = stage_classified(spark, person_ops.classify_persons(docs), ["oid", "age"], "persons-classified")
+    schema = "oid STRING, age INT"
+    _staged(spark, stage, schema, True).select("oid", "reason").write.mode("overwrite").parquet(quarantine)
+    counts = person_ops.count_by_key(_staged(spark, stage, schema, False), "age")
     return write_documents(counts, target)
 
 
 def _valid_products(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     contents = product_ops.select_content(read_cells(spark, source))
     classified = product_ops.classify_products(contents)
-    (classified.where(F.col("reason").isNotNull()).select("source_row_key", "reason")
+    stage = stage_classified(spark, classified, ["source_row_key", "id", "name", "price"], "products-classified")
+    schema = "source_row_key STRING, id STRING, name STRING, price STRING"
+    (_staged(spark, stage, schema, True).select("source_row_key", "reason")
      .write.mode("overwrite").parquet(quarantine))
-    return classified.where(F.col("reason").isNull()).select("source_row_key", "id", "name", "price")
+    return _staged(spark, stage, schema, False).select("source_row_key", "id", "name", "price")
 
 
 def product_etl_grouped_job(spark: SparkSession, source: str, existing: str, target: str, quarantine: str,
