@@ -57,3 +57,45 @@ def apply_mutations(cells, mutations):
             puts += [(r["row_key"], r["family"], r["qualifier"], r["version"], r["value"])
                      for r in rows if r["value"] is not None]
     return merge(remaining, puts), outcomes
+
+
+_DECIMAL = __import__("re").compile(r"[ \t\n\x0b\f\r]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\x0b\f\r]*")
+
+
+def _whole(value):
+    import math
+    if isinstance(value, dict) and "$numberInt" in value:
+        value = value["$numberInt"]
+    if isinstance(value, bool) or value is None:
+        return None
+    if isinstance(value, str):
+        if not _DECIMAL.fullmatch(value):
+            return None
+        value = float(value)
+    if isinstance(value, int):
+        return value if -2**31 <= value < 2**31 else None
+    if isinstance(value, float):
+        if math.isnan(value) or math.isinf(value):
+            return None
+        t = int(value)
+        return t if -2**31 <= t < 2**31 else None
+    return None
+
+
+def classify_person(doc):
+    """(reason, name, age) of one person document."""
+    import json
+    try:
+        obj = json.loads(doc)
+    except (ValueError, TypeError):
+        return "malformed", None, None
+    if not isinstance(obj, dict):
+        return "malformed", None, None
+    if obj.get("name") is None:
+        return "missing_name", None, None
+    if obj.get("age") is None:
+        return "missing_age", None, None
+    age = _whole(obj["age"])
+    if age is None:
+        return "bad_age", None, None
+    return None, obj["name"], age

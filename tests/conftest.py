@@ -43,5 +43,4 @@ def tiny(data_root):
 
 @pytest.fixture(scope="session")
 def odd(data_root):
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    return os.path.join(data_root, "odd")

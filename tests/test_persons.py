@@ -52,3 +52,16 @@ def test_quantiles_within_rank_error(spark, sf001):
         below = sum(1 for a in ages if a < r.age)
         at_most = sum(1 for a in ages if a <= r.age)
         assert below <= r.q * n + 0.01 * n and at_most >= r.q * n - 0.01 * n
+
+
+def test_classification_matches_python_json(spark, sf001, odd):
+    import duckdb
+    import brute
+    for folder in (sf001, odd):
+        docs = duckdb.sql(f"SELECT oid, doc FROM '{folder}/person_docs.parquet'").fetchall()
+        want = {oid: brute.classify_person(doc) for oid, doc in docs}
+        df = spark.read.parquet(f"{folder}/person_docs.parquet")
+        got = {r.oid: (r.reason, r.name if r.reason is None else None, r.age if r.reason is None else None)
+               for r in ops.classify_persons(df).collect()}
+        diff = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
+        assert not diff, list(diff.items())[:5]
