@@ -65,3 +65,37 @@ def test_classification_matches_python_json(spark, sf001, odd):
                for r in ops.classify_persons(df).collect()}
         diff = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
         assert not diff, list(diff.items())[:5]
+
+
+def test_bound_documents_match_python_json(spark, sf001, odd):
+    import json
+
+    import duckdb
+    for folder in (sf001, odd):
+        docs = dict(duckdb.sql(f"SELECT oid, doc FROM '{folder}/person_docs.parquet'").fetchall())
+        got = {r.oid: r for r in ops.bind_documents(spark.read.parquet(f"{folder}/person_docs.parquet")).collect()}
+        for oid, doc in docs.items():
+            try:
+                obj = json.loads(doc)
+            except ValueError:
+                obj = None
+            r = got[oid]
+            if not isinstance(obj, dict):
+                assert r.corrupt and r.name is None and r.age is None, (oid, doc)
+                continue
+            assert not r.corrupt
+            for field in ("name", "city"):
+                v = obj.get(field)
+                assert getattr(r, field) == (v if isinstance(v, str) else None), (oid, doc)
+            tags = obj.get("tags")
+            if isinstance(tags, list) and all(isinstance(t, str) for t in tags):
+                assert r.tags == tags, (oid, doc)
+            elif tags is None:
+                assert r.tags is None
+            age = obj.get("age")
+            if age is None:
+                assert r.age is None, (oid, doc)
+            elif isinstance(age, str):
+                assert r.age == age, (oid, doc)
+            else:
+                assert r.age is not None and json.loads(r.age) == age, (oid, doc)
