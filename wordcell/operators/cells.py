@@ -203,9 +203,16 @@ def guarded_put_outcomes(cells: DataFrame, guarded: DataFrame, guard_family: str
                          (F.col("_first") & free).alias("applied"))
 
 
-def apply_guarded_puts(cells: DataFrame, guarded: DataFrame, guard_family: str = "f") -> DataFrame:
-    """The cells of the guarded puts that apply, as ordinary puts."""
-    applied = guarded_put_outcomes(cells, guarded, guard_family).where("applied").select("row_key", "version")
+def apply_guarded_puts(cells: DataFrame, guarded: DataFrame, guard_family: str = "f",
+                       outcomes: DataFrame | None = None) -> DataFrame:
+    """The cells of the guarded puts that apply, as ordinary puts.
+
+    ``outcomes`` may carry an already computed (and reported) outcome table, so the
+    puts applied are exactly the ones reported as applied.
+    """
+    if outcomes is None:
+        outcomes = guarded_put_outcomes(cells, guarded, guard_family)
+    applied = outcomes.where("applied").select("row_key", "version")
     return (guarded.join(applied, ["row_key", "version"], "left_semi")
             .where(F.col("value").isNotNull()).select(*CELL_COLUMNS))
 
@@ -227,7 +234,8 @@ def split_mutations(mutations: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
     return puts, guarded, deletes
 
 
-def apply_mutations(cells: DataFrame, mutations: DataFrame, cells_are_latest: bool = False) -> DataFrame:
+def apply_mutations(cells: DataFrame, mutations: DataFrame, cells_are_latest: bool = False,
+                    outcomes: DataFrame | None = None) -> DataFrame:
     """Deletes, guarded puts and puts against one snapshot, then one cell per coordinate.
 
     Every effect of a mutation stays inside the row it names, so only rows named by
@@ -241,7 +249,7 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, cells_are_latest: bo
     untouched = cells.join(touched, "row_key", "left_anti")
     puts, guarded, deletes = split_mutations(mutations)
     remaining = delete_cells(affected, deletes)
-    applying = apply_guarded_puts(affected, guarded)
+    applying = apply_guarded_puts(affected, guarded, outcomes=outcomes)
     changed = merge_puts(remaining, puts.unionByName(applying))
     kept = untouched.select(*CELL_COLUMNS) if cells_are_latest else latest_cells(untouched)
     return kept.unionByName(changed)

@@ -168,7 +168,8 @@ def cell_mutation_job(spark: SparkSession, mutations_source: str, cells_source:
     cells = read_cells(spark, cells_source)
     _, guarded, _ = cell_ops.split_mutations(mutations)
     cell_ops.guarded_put_outcomes(cells, guarded).write.mode("errorifexists").parquet(outcomes)
-    return write_cells(cell_ops.apply_mutations(cells, mutations), target)
+    report = spark.read.schema("row_key STRING, version BIGINT, cells INT, applied BOOLEAN").parquet(outcomes)
+    return write_cells(cell_ops.apply_mutations(cells, mutations, outcomes=report), target)
 
 
 def mutation_batches_job(spark: SparkSession, mutations_source: str, cells_source: str, target: str) -> str:
