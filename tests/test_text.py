@@ -92,3 +92,16 @@ def test_write_lines_round_trip(spark, sf001):
         parts = x.replace("\r\n", "\n").replace("\r", "\n").split("\n")
         want += parts[:-1] if x.endswith("\r") else parts
     assert got == sorted(want)
+
+
+def test_salted_top_words_equal_plain_ranking(spark):
+    import collections
+    lines = [("hot", " ".join(f"w{i % 37}" for i in range(j, j + 50))) for j in range(40)] + [("cold", "a b b c c c")]
+    df = spark.createDataFrame(lines, "path string, line string")
+    got = [(r.path, r["rank"], r.word, r.tf) for r in ops.top_words(df, k=5, salt=3).collect()]
+    want = []
+    for path in ("hot", "cold"):
+        c = collections.Counter(w for p, line in lines if p == path for w in line.split())
+        ordered = sorted(c.items(), key=lambda x: (-x[1], x[0].encode()))[:5]
+        want += [(path, i + 1, w, n) for i, (w, n) in enumerate(ordered)]
+    assert sorted(got) == sorted(want)

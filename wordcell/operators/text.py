@@ -113,13 +113,19 @@ def frequent_words(df: DataFrame, text: str = "line", support: float = 0.001) ->
             .select("word", F.col("count").alias("count_estimate")))
 
 
-def top_words(df: DataFrame, k: int = 10, doc: str = "path", text: str = "line") -> DataFrame:
+def top_words(df: DataFrame, k: int = 10, doc: str = "path", text: str = "line", salt: int = 32) -> DataFrame:
     """(doc, rank, word, tf): the ``k`` most frequent words of each document.
 
-    Ties are broken by word in byte order.  The ranking window sees one row per
-    distinct (document, word), never one per occurrence.
+    Ties are broken by word in byte order.  Ranking is salted: words of a document are
+    first ranked within ``salt`` hash buckets, keeping each bucket's top ``k``, and only
+    those candidates are ranked per document.  The result is exact (a document's top
+    ``k`` lies within its buckets' top ``k``), and a document with a huge vocabulary is
+    ranked by many tasks instead of one.
     """
     from pyspark.sql import Window
-    order = Window.partitionBy(doc).orderBy(F.col("tf").desc(), F.col("word"))
-    ranked = term_frequencies(df, doc, text).withColumn("rank", F.row_number().over(order))
+    by_count = [F.col("tf").desc(), F.col("word")]
+    tf = term_frequencies(df, doc, text).withColumn("_s", F.pmod(F.xxhash64("word"), F.lit(salt)))
+    local = (tf.withColumn("_r", F.row_number().over(Window.partitionBy(doc, "_s").orderBy(*by_count)))
+             .where(F.col("_r") <= k))
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy(doc).orderBy(*by_count)))
     return ranked.where(F.col("rank") <= k).select(doc, "rank", "word", "tf")
