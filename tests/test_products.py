@@ -82,3 +82,17 @@ def test_sort_products_order(spark, sf001):
     rows = [(r.id, r.name, r.price) for r in q.sort_products(spark, sf001).collect()]
     key = [tuple(x.encode() for x in r) for r in rows]
     assert key == sorted(key)
+
+
+@pytest.mark.parametrize("dialect,pattern", [("etl", r'[^(){}|":,]+'), ("udtf", r'[^{}|":,]+')])
+def test_attribute_maps_match_python(spark, sf001, odd, dialect, pattern):
+    for folder in (sf001, odd):
+        contents = q.contents(spark, folder)
+        got = {r.source_row_key: r.attrs for r in ops.extract_attributes(contents, dialect=dialect).collect()}
+        want = {}
+        for r in contents.collect():
+            if r.content is None:
+                continue
+            toks = re.findall(pattern, r.content)
+            want[r.source_row_key] = {toks[i]: toks[i + 1] for i in range(0, len(toks) - 1, 2)}
+        assert got == want
