@@ -134,3 +134,19 @@ def test_job_quarantines_equal_reject_queries(spark, sf001):
     jobs.product_etl_direct_job(spark, f"{sf001}/product_cells.parquet", new_path(spark, "puts"), q3)
     assert {tuple(r) for r in spark.read.parquet(q3).collect()} == \
         {tuple(r) for r in products.product_rejects(spark, sf001).collect()}
+
+
+def test_inverted_index_job_over_text_files(spark, tmp_path):
+    # Made-up files whose names need percent-encoding in URIs.
+    root = tmp_path / "corpus"
+    (root / "a dir").mkdir(parents=True)
+    (root / "a dir" / "x+é.txt").write_text("tea cup\r\ntea\n", encoding="utf-8")
+    (root / "b.txt").write_text("cup\n", encoding="utf-8")
+    (root / ".hidden.txt").write_text("tea\n", encoding="utf-8")
+    out = str(tmp_path / "out")
+    jobs.inverted_index_job(spark, str(root), out)
+    from wordcell.sources.text import read_key_values
+    got = {r.key: r.value for r in read_key_values(spark, out).collect()}
+    a = f"file://{root}/a dir/x+é.txt".replace("file:///", "file:/")
+    b = f"file://{root}/b.txt".replace("file:///", "file:/")
+    assert got == {"tea": f"{a}:2", "cup": ";".join(sorted([f"{a}:1", f"{b}:1"], key=lambda s: s.encode()))}
