@@ -151,35 +151,59 @@ _STATUS = "source_row_key STRING, reason STRING, id STRING, name STRING, price S
 _WINNERS = "id STRING, name STRING, price STRING, source_row_key STRING"
 
 
+def _status_history(spark: SparkSession, status_table: str, batch_id: int, every: int) -> DataFrame:
+    """Status rows visible at ``batch_id``: the last snapshot plus the batches after it.
+
+    A snapshot is written after every ``every`` batches (through batch k*every - 1), so
+    a batch reads at most one snapshot and fewer than ``every`` batch folders.
+    """
+    log = _read_changes(spark, status_table, _STATUS)
+    last = (batch_id // every) * every - 1
+    if last < 0:
+        return log.where(F.col("batch_id") <= batch_id)
+    snapshot = spark.read.schema(f"{_STATUS}, batch_id BIGINT").parquet(_snapshot_dir(status_table, last))
+    return snapshot.unionByName(log.where((F.col("batch_id") > last) & (F.col("batch_id") <= batch_id)))
+
+
+def _snapshot_dir(status_table: str, through: int) -> str:
+    return f"{status_table.rstrip('/')}-snapshots/through={through}"
+
+
 def start_product_load(spark: SparkSession, source: str, status_table: str, winners_table: str,
                        checkpoint: str, files_per_batch: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, snapshot_every: int = 8) -> StreamingQuery:
     """Load product rows as their cells arrive.
 
     A stateful aggregation keeps each source row's newest content.  Each batch
     re-validates the rows whose content changed, logs their status, and recomputes
     the winner of every product id those rows claim now or claimed before; an id
-    left without a valid row is logged without a winner.
+    left without a valid row is logged without a winner.  Every ``snapshot_every``
+    batches the newest status per source row is written as a snapshot, which bounds
+    what a batch reads to one snapshot and a few recent batch folders.
     """
     cells = read_arrivals(spark, source, CELL_SCHEMA, files_per_batch)
     content = (F.max(F.when((F.col("family") == "f") & (F.col("qualifier") == "content"),
                             F.struct("version", "value")))["value"].cast("string"))
     rows = cells.groupBy("row_key").agg(content.alias("content")).withColumnRenamed("row_key", "source_row_key")
+    fields = ["reason", "id", "name", "price"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        status = product_ops.classify_products(batch).select("source_row_key", "reason", "id", "name", "price")
+        status = product_ops.classify_products(batch).select("source_row_key", *fields)
         _write_batch(status, status_table, batch_id)
-        history = _read_changes(spark, status_table, _STATUS).where(F.col("batch_id") <= batch_id)
+        history = _status_history(spark, status_table, batch_id, snapshot_every)
         touched = history.where(F.col("batch_id") == batch_id).select("source_row_key")
         earlier = _latest(history.where(F.col("batch_id") < batch_id).join(touched, "source_row_key", "left_semi"),
                           ["source_row_key"], ["id"])
         ids = (history.where(F.col("batch_id") == batch_id).select("id")
                .unionByName(earlier.select("id")).where(F.col("id").isNotNull()).distinct())
-        current = (_latest(history, ["source_row_key"], ["reason", "id", "name", "price"])
-                   .join(ids, "id", "left_semi"))
+        current = _latest(history, ["source_row_key"], fields).join(ids, "id", "left_semi")
         winners = product_ops.latest_by_key(current.where(F.col("reason").isNull()))
         _write_batch(ids.join(winners, "id", "left").select("id", "name", "price", "source_row_key"),
                      winners_table, batch_id)
+        if (batch_id + 1) % snapshot_every == 0:
+            newest = history.groupBy("source_row_key").agg(F.max(F.struct("batch_id", *fields)).alias("_l"))
+            (newest.select("source_row_key", *[F.col(f"_l.{f}").alias(f) for f in fields], "_l.batch_id")
+             .write.mode("overwrite").parquet(_snapshot_dir(status_table, batch_id)))
 
     return _start(rows, handle, checkpoint, "update", available_now)
 
