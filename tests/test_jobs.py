@@ -4,7 +4,6 @@ import duckdb
 from pyspark.sql import functions as F
 
 from wordcell.plans import jobs, pairs, persons, products, text
-from wordcell.sources.cells import read_cells
 from wordcell.storage import new_path
 import brute
 

@@ -5,7 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from wordcell.plans import jobs, pairs, text
+from wordcell.plans import jobs, pairs
 from wordcell.sources.cells import write_cells
 from wordcell.sources.text import write_routed
 from wordcell.storage import new_path
