@@ -214,30 +214,35 @@ def _table(tables_dir: str, name: str) -> str:
 
 
 def run_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word count job over text_lines; the word TAB count lines read back."""
     out = word_count_job(spark, _table(tables_dir, "text_lines"), new_path(spark, "word_count"), fmt="parquet")
     kv = read_key_values(spark, out)
     return kv.select(F.col("key").alias("word"), F.col("value").cast("bigint").alias("count"))
 
 
 def run_inverted_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inverted index job over text_lines; the word TAB postings lines read back."""
     out = inverted_index_job(spark, _table(tables_dir, "text_lines"), new_path(spark, "inverted_index"),
                              fmt="parquet")
     return read_key_values(spark, out).select(F.col("key").alias("word"), F.col("value").alias("postings"))
 
 
 def run_secondary_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secondary sort job over pair_lines; both bucket outputs read back."""
     out = secondary_sort_job(spark, _table(tables_dir, "pair_lines"), new_path(spark, "secondary_sort"),
                              new_path(spark, "pair_rejects"))
     return read_secondary_sort_output(spark, out)
 
 
 def run_age_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age histogram job over person_docs; the inserted {age, count} documents read back."""
     target = age_histogram_job(spark, _table(tables_dir, "person_docs"), new_path(spark, "age_result"),
                                new_path(spark, "person_rejects"))
     return read_documents(spark, target, "age INT, count BIGINT")
 
 
 def run_product_etl_grouped_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grouped product load of product_cells over online_product; the new table read back."""
     target = product_etl_grouped_job(spark, _table(tables_dir, "product_cells"),
                                      _table(tables_dir, "online_product"), new_path(spark, "online_product"),
                                      new_path(spark, "product_rejects"))
@@ -245,6 +250,7 @@ def run_product_etl_grouped_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_product_etl_direct_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct product puts from product_cells; the written puts read back."""
     target = product_etl_direct_job(spark, _table(tables_dir, "product_cells"), new_path(spark, "product_puts"),
                                     new_path(spark, "product_rejects"))
     return (spark.read.schema("source_row_key STRING, row_key STRING, qualifier STRING, value BINARY")
@@ -252,22 +258,26 @@ def run_product_etl_direct_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product table after a grouped load, one typed row per product."""
     return product_ops.catalog(run_product_etl_grouped_job(spark, tables_dir))
 
 
 def run_user_table_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load of user_rows into user_cells; the new table read back."""
     target = user_table_load_job(spark, _table(tables_dir, "user_rows"), _table(tables_dir, "user_cells"),
                                  new_path(spark, "user_cells"))
     return read_cells(spark, target)
 
 
 def run_cell_mutation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk cell_mutations applied to user_cells; the new table read back."""
     target = cell_mutation_job(spark, _table(tables_dir, "cell_mutations"), _table(tables_dir, "user_cells"),
                                new_path(spark, "user_cells"), new_path(spark, "guarded_outcomes"))
     return read_cells(spark, target)
 
 
 def run_mutation_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """cell_mutations applied batch by batch to user_cells; the final table read back."""
     target = mutation_batches_job(spark, _table(tables_dir, "cell_mutations"), _table(tables_dir, "user_cells"),
                                   new_path(spark, "user_cells"))
     return read_cells(spark, target)
@@ -278,5 +288,6 @@ EXPORT_START, EXPORT_STOP, EXPORT_PREFIXES = "row1", "row5", ("id", "name")
 
 
 def run_user_scan_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export of the id and name cells of rows [row1, row5) of user_cells."""
     return user_scan_export_job(spark, _table(tables_dir, "user_cells"), new_path(spark, "user_export"),
                                 EXPORT_START, EXPORT_STOP, EXPORT_PREFIXES)
