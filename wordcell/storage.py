@@ -54,9 +54,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large input already arrives in many splits and is returned unchanged; only a
     small input stored in a few row groups pays for one extra shuffle so that
-    CPU-heavy steps such as tokenizing use every core.
+    CPU-heavy steps such as tokenizing use more cores.  The fan-out is capped at 16
+    times the scan's own partitions, so a tiny input on a large cluster does not turn
+    into thousands of near-empty tasks.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+    current = df.rdd.getNumPartitions()
+    target = min(slots, 16 * max(current, 1))
+    if current < target:
+        return df.repartition(target)
     return df
