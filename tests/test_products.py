@@ -96,3 +96,10 @@ def test_attribute_maps_match_python(spark, sf001, odd, dialect, pattern):
             toks = re.findall(pattern, r.content)
             want[r.source_row_key] = {toks[i]: toks[i + 1] for i in range(0, len(toks) - 1, 2)}
         assert got == want
+
+
+def test_json_attribute_dialect(spark):
+    df = spark.createDataFrame([("a", '{"p_id": "1", "p_name": "a,b (c)", "n": 5}'), ("b", "p_id|1"), ("c", "")],
+                               "source_row_key string, content string")
+    got = {r.source_row_key: r.attrs for r in ops.extract_attributes(df, dialect="json").collect()}
+    assert got == {"a": {"p_id": "1", "p_name": "a,b (c)", "n": "5"}, "b": None, "c": None}

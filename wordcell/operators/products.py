@@ -59,9 +59,18 @@ def product_fields(content: Column, dialect: str = "udtf") -> list[Column]:
 
 
 def extract_attributes(contents: DataFrame, content: str = "content", dialect: str = "etl") -> DataFrame:
-    """(source_row_key, attrs MAP<STRING,STRING>) for rows that have content."""
-    return (contents.where(F.col(content).isNotNull())
-            .select("source_row_key", attribute_map(attribute_tokens(F.col(content), dialect)).alias("attrs")))
+    """(source_row_key, attrs MAP<STRING,STRING>) for rows that have content.
+
+    Dialects ``etl`` and ``udtf`` cut the text at delimiters; ``json`` reads a real JSON
+    object (non-string values keep their JSON text, anything but an object gives NULL).
+    """
+    present = contents.where(F.col(content).isNotNull())
+    if dialect == "json":
+        parsed = F.from_json(F.col(content), "MAP<STRING,STRING>")
+        attrs = F.when(F.col(content).rlike(OBJECT_SHAPE), parsed)
+    else:
+        attrs = attribute_map(attribute_tokens(F.col(content), dialect))
+    return present.select("source_row_key", attrs.alias("attrs"))
 
 
 # JSON dialect: the content read as a real JSON object.
