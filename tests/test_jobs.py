@@ -149,3 +149,38 @@ def test_inverted_index_job_over_text_files(spark, tmp_path):
     a = f"file://{root}/a dir/x+é.txt".replace("file:///", "file:/")
     b = f"file://{root}/b.txt".replace("file:///", "file:/")
     assert got == {"tea": f"{a}:2", "cup": ";".join(sorted([f"{a}:1", f"{b}:1"], key=lambda s: s.encode()))}
+
+
+def test_guarded_puts_alone_match_brute_force(spark, sf001, odd):
+    from wordcell.plans import cells
+    for folder in (sf001, odd):
+        got = _set(cells.put_if_absent(spark, folder))
+        guarded = [m for m in _muts(f"{folder}/cell_mutations.parquet") if m["op"] == "put_if_absent"]
+        want, _ = brute.apply_mutations(_cells(f"{folder}/user_cells.parquet"), guarded)
+        assert got == want
+
+
+def test_profile_codecs_match_python(spark, sf001, odd):
+    from wordcell.plans import cells
+    for folder in (sf001, odd):
+        rows = duckdb.sql(f"SELECT row_key, id, name, age, phone, email, version FROM '{folder}/user_rows.parquet'").fetchall()
+        want = {}
+        for rk, id_, name, age, phone, email, ver in rows:
+            for q, v in (("id", id_), ("name", name), ("phone", phone), ("email", email),
+                         ("age", None if age is None else (age & 0xFFFFFFFF).to_bytes(4, "big"))):
+                if v is None:
+                    continue
+                v = v if isinstance(v, bytes) else v.encode()
+                key = (rk, "f", q, ver)
+                want[key] = max(want.get(key, v), v)
+        got = {(r.row_key, r.family, r.qualifier, r.version): bytes(r.value)
+               for r in cells.rows_to_cells(spark, folder).collect()}
+        assert got == want
+        decoded = {r.row_key: r for r in cells.cells_to_rows(spark, folder).collect()}
+        newest = brute.newest(_cells(f"{folder}/user_cells.parquet"))
+        for (rk, fam, q), (_, val) in newest.items():
+            if fam != "f" or q not in ("id", "name", "phone", "email", "age"):
+                continue
+            expect = (int.from_bytes(val, "big", signed=True) if len(val) == 4 else None) if q == "age" \
+                else val.decode("utf-8")
+            assert getattr(decoded[rk], q) == expect, (rk, q)
