@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.case import convert_case as case_expr
 from ..functions.case import register_convert_case
-from ..functions.sums import double_sum, exact_long_sum, typed_sum as typed_sum_expr, wrapping_sum
+from ..operators import aggregates
 from ..storage import read_table
 
 
@@ -17,26 +17,22 @@ def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sum_integral(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group, BIGINT sums of the byte, short, int and long columns; overflow raises."""
-    return _rows(spark, tables_dir).groupBy("grp").agg(
-        *[exact_long_sum(c).alias(f"sum_{c}") for c in ("tiny", "small", "num", "big")])
+    return aggregates.sum_integral(_rows(spark, tables_dir), "grp", ("tiny", "small", "num", "big"))
 
 
 def sum_floating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group, DOUBLE sums of the float and double columns."""
-    return _rows(spark, tables_dir).groupBy("grp").agg(
-        double_sum("ratio").alias("sum_ratio"), double_sum("amount").alias("sum_amount"))
+    return aggregates.sum_floating(_rows(spark, tables_dir), "grp", ("ratio", "amount"))
 
 
 def wrapping_sums(df: DataFrame, key: str, col: str, out: str) -> DataFrame:
     """Per ``key``, the two's-complement wrapping BIGINT sum of ``col``."""
-    return df.groupBy(key).agg(wrapping_sum(col).alias(out))
+    return aggregates.sum_integral(df, key, (col,), prefix="", overflow="wrap").withColumnRenamed(col, out)
 
 
 def typed_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group, one typed sum per column: BIGINT for small and big, DOUBLE for ratio and amount."""
-    rows = _rows(spark, tables_dir)
-    return rows.groupBy("grp").agg(*[typed_sum_expr(rows, c).alias(f"s_{c}")
-                                     for c in ("small", "big", "ratio", "amount")])
+    return aggregates.typed_sums(_rows(spark, tables_dir), "grp", ("small", "big", "ratio", "amount"))
 
 
 def convert_case(spark: SparkSession, tables_dir: str) -> DataFrame:
