@@ -120,3 +120,11 @@ def test_puts_without_version_or_value_carry_no_cell(spark):
         "version long, value binary, guard_qualifier string")
     got = {(r.qualifier, r.version, bytes(r.value)) for r in ops.apply_mutations(t, muts).collect()}
     assert got == {("a", 5, b"old"), ("b", 6, b"new")}
+
+
+def test_get_rows_by_literal_keys(spark, sf001):
+    users = spark.read.parquet(f"{sf001}/user_cells.parquet")
+    by_list = ops.get_rows(users, ["row1", "row2", "row2"])
+    by_table = ops.get_rows(users, spark.createDataFrame([("row1",), ("row2",)], "row_key string"))
+    assert sorted(by_list.collect()) == sorted(by_table.collect()) and by_list.count() > 0
+    assert "In(row_key" in plan_text(by_list)

@@ -73,8 +73,15 @@ def scan_cells(cells: DataFrame, start: str | None = None, stop: str | None = No
     return latest_cells(cells.where(cond))
 
 
-def get_rows(cells: DataFrame, keys: DataFrame, key: str = "row_key") -> DataFrame:
-    """Newest cells of every row whose key appears in ``keys`` (a semi join, so repeats are harmless)."""
+def get_rows(cells: DataFrame, keys: DataFrame | Sequence[str], key: str = "row_key") -> DataFrame:
+    """Newest cells of every row whose key appears in ``keys``.
+
+    A list of keys becomes an ``isin`` filter that reaches the scan; a table of keys is
+    a semi join, so repeated keys are harmless and Spark picks broadcast or shuffle by
+    the table's size.
+    """
+    if not isinstance(keys, DataFrame):
+        return latest_cells(cells.where(F.col("row_key").isin(list(keys))))
     wanted = keys.select(F.col(key).alias("row_key"))
     return latest_cells(cells.join(wanted, "row_key", "left_semi"))
 
