@@ -61,18 +61,86 @@ def _read_changes(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(table)
 
 
+def _snapshot_dir(table: str, through: int) -> str:
+    return f"{table.rstrip('/')}-snapshots/through={through}"
+
+
+def _history(spark: SparkSession, table: str, schema: str, batch_id: int, every: int) -> DataFrame:
+    """Change rows visible at ``batch_id``: the last snapshot before it plus the batches after it.
+
+    Snapshots are written after batches ``every - 1``, ``2 * every - 1``, …, so a batch
+    reads at most one snapshot and fewer than ``every`` batch folders.
+    """
+    log = _read_changes(spark, table, schema)
+    last = (batch_id // every) * every - 1
+    if last < 0:
+        return log.where(F.col("batch_id") <= batch_id)
+    snapshot = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(_snapshot_dir(table, last))
+    return snapshot.unionByName(log.where((F.col("batch_id") > last) & (F.col("batch_id") <= batch_id)))
+
+
+def _snapshot_if_due(spark: SparkSession, table: str, schema: str, keys: list[str], fields: list[str],
+                     batch_id: int, every: int) -> None:
+    """After every ``every`` batches, write the newest row per key (with its batch id) as a snapshot."""
+    if (batch_id + 1) % every:
+        return
+    newest = _history(spark, table, schema, batch_id, every).groupBy(*keys).agg(
+        F.max(F.struct("batch_id", *fields)).alias("_l"))
+    (newest.select(*keys, *[F.col(f"_l.{f}").alias(f) for f in fields], "_l.batch_id")
+     .write.mode("overwrite").parquet(_snapshot_dir(table, batch_id)))
+
+
+def _committed_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Ids of the ``prefix<id>`` sub-folders of ``folder`` that hold a committed (_SUCCESS) write."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name[len(prefix):]))
+    return ids
+
+
+def _resolve(spark: SparkSession, table: str, schema: str, keys: list[str], fields: list[str]) -> DataFrame:
+    """Newest fields per key: the last committed snapshot plus every batch after it."""
+    log = _read_changes(spark, table, schema)
+    done = _committed_ids(spark, f"{table.rstrip('/')}-snapshots", "through=")
+    if done:
+        last = max(done)
+        snapshot = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(_snapshot_dir(table, last))
+        log = snapshot.unionByName(log.where(F.col("batch_id") > last))
+    return _latest(log, keys, fields)
+
+
 # ---- word counts -------------------------------------------------------------------
 
+_COUNTS = "word STRING, count BIGINT"
+
+
 def start_word_count(spark: SparkSession, source: str, table: str, checkpoint: str,
-                     files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Running word counts: a stateful count per word, each batch's changed counts logged."""
+                     files_per_batch: int | None = None, available_now: bool = True,
+                     snapshot_every: int = 8) -> StreamingQuery:
+    """Running word counts: a stateful count per word, each batch's changed counts logged.
+
+    Every ``snapshot_every`` batches the newest count per word is written as a snapshot
+    that compacts the log.
+    """
     counts = text_ops.word_count(read_arrivals(spark, source, TEXT_LINES_SCHEMA, files_per_batch))
-    return _start(counts, lambda df, b: _write_batch(df, table, b), checkpoint, "update", available_now)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, table, batch_id)
+        _snapshot_if_due(spark, table, _COUNTS, ["word"], ["count"], batch_id, snapshot_every)
+
+    return _start(counts, handle, checkpoint, "update", available_now)
 
 
 def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
     """(word, count): the newest count of every word."""
-    return _latest(_read_changes(spark, table, "word STRING, count BIGINT"), ["word"], ["count"])
+    return _resolve(spark, table, _COUNTS, ["word"], ["count"])
 
 
 def write_word_count_snapshot(spark: SparkSession, table: str, target: str) -> str:
@@ -87,17 +155,25 @@ def write_word_count_snapshot(spark: SparkSession, table: str, target: str) -> s
 
 # ---- inverted index ----------------------------------------------------------------
 
+_FREQUENCIES = "word STRING, path STRING, tf BIGINT"
+
+
 def start_inverted_index(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                         files_per_batch: int | None = None, available_now: bool = True,
+                         snapshot_every: int = 8) -> StreamingQuery:
     """Running term frequencies per (word, path); lines of one file may arrive in any batch."""
     tf = text_ops.term_frequencies(read_arrivals(spark, source, TEXT_LINES_SCHEMA, files_per_batch))
-    return _start(tf, lambda df, b: _write_batch(df, table, b), checkpoint, "update", available_now)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, table, batch_id)
+        _snapshot_if_due(spark, table, _FREQUENCIES, ["word", "path"], ["tf"], batch_id, snapshot_every)
+
+    return _start(tf, handle, checkpoint, "update", available_now)
 
 
 def read_inverted_index(spark: SparkSession, table: str) -> DataFrame:
     """(word, postings, postings_text) from the newest frequency of every (word, path)."""
-    tf = _latest(_read_changes(spark, table, "word STRING, path STRING, tf BIGINT"), ["word", "path"], ["tf"])
-    return text_ops.postings_from_frequencies(tf)
+    return text_ops.postings_from_frequencies(_resolve(spark, table, _FREQUENCIES, ["word", "path"], ["tf"]))
 
 
 # ---- person ages -------------------------------------------------------------------
@@ -151,24 +227,6 @@ _STATUS = "source_row_key STRING, reason STRING, id STRING, name STRING, price S
 _WINNERS = "id STRING, name STRING, price STRING, source_row_key STRING"
 
 
-def _status_history(spark: SparkSession, status_table: str, batch_id: int, every: int) -> DataFrame:
-    """Status rows visible at ``batch_id``: the last snapshot plus the batches after it.
-
-    A snapshot is written after every ``every`` batches (through batch k*every - 1), so
-    a batch reads at most one snapshot and fewer than ``every`` batch folders.
-    """
-    log = _read_changes(spark, status_table, _STATUS)
-    last = (batch_id // every) * every - 1
-    if last < 0:
-        return log.where(F.col("batch_id") <= batch_id)
-    snapshot = spark.read.schema(f"{_STATUS}, batch_id BIGINT").parquet(_snapshot_dir(status_table, last))
-    return snapshot.unionByName(log.where((F.col("batch_id") > last) & (F.col("batch_id") <= batch_id)))
-
-
-def _snapshot_dir(status_table: str, through: int) -> str:
-    return f"{status_table.rstrip('/')}-snapshots/through={through}"
-
-
 def start_product_load(spark: SparkSession, source: str, status_table: str, winners_table: str,
                        checkpoint: str, files_per_batch: int | None = None,
                        available_now: bool = True, snapshot_every: int = 8) -> StreamingQuery:
@@ -190,7 +248,7 @@ def start_product_load(spark: SparkSession, source: str, status_table: str, winn
     def handle(batch: DataFrame, batch_id: int) -> None:
         status = product_ops.classify_products(batch).select("source_row_key", *fields)
         _write_batch(status, status_table, batch_id)
-        history = _status_history(spark, status_table, batch_id, snapshot_every)
+        history = _history(spark, status_table, _STATUS, batch_id, snapshot_every)
         touched = history.where(F.col("batch_id") == batch_id).select("source_row_key")
         earlier = _latest(history.where(F.col("batch_id") < batch_id).join(touched, "source_row_key", "left_semi"),
                           ["source_row_key"], ["id"])
@@ -200,10 +258,7 @@ def start_product_load(spark: SparkSession, source: str, status_table: str, winn
         winners = product_ops.latest_by_key(current.where(F.col("reason").isNull()))
         _write_batch(ids.join(winners, "id", "left").select("id", "name", "price", "source_row_key"),
                      winners_table, batch_id)
-        if (batch_id + 1) % snapshot_every == 0:
-            newest = history.groupBy("source_row_key").agg(F.max(F.struct("batch_id", *fields)).alias("_l"))
-            (newest.select("source_row_key", *[F.col(f"_l.{f}").alias(f) for f in fields], "_l.batch_id")
-             .write.mode("overwrite").parquet(_snapshot_dir(status_table, batch_id)))
+        _snapshot_if_due(spark, status_table, _STATUS, ["source_row_key"], fields, batch_id, snapshot_every)
 
     return _start(rows, handle, checkpoint, "update", available_now)
 
@@ -217,7 +272,7 @@ def read_product_table(spark: SparkSession, existing: DataFrame, winners_table:
 
 def read_product_rejects(spark: SparkSession, status_table: str) -> DataFrame:
     """(source_row_key, reason) of rows whose newest status is a reject."""
-    status = _latest(_read_changes(spark, status_table, _STATUS), ["source_row_key"], ["reason"])
+    status = _resolve(spark, status_table, _STATUS, ["source_row_key"], ["reason"])
     return status.where(F.col("reason").isNotNull())
 
 
@@ -248,14 +303,5 @@ def read_cell_version(spark: SparkSession, versions: str, batch_id: int) -> Data
 
 def latest_version_id(spark: SparkSession, versions: str) -> int | None:
     """The greatest batch id with a committed version, from a listing of ``versions``."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(versions)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
+    ids = _committed_ids(spark, versions, "batch_id=")
     return max(ids) if ids else None
