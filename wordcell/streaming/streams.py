@@ -218,7 +218,9 @@ def start_pair_validation(spark: SparkSession, source: str, accepted: str, quara
 
 
 def read_quarantine(spark: SparkSession, quarantine: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(quarantine)
+    """Every quarantined row with exactly the columns of ``schema`` (batch folders dropped)."""
+    rows = spark.read.schema(schema).parquet(quarantine)
+    return rows.select(*[f.strip().split()[0] for f in schema.split(",")])
 
 
 # ---- product load ------------------------------------------------------------------
