@@ -178,9 +178,32 @@ def read_inverted_index(spark: SparkSession, table: str) -> DataFrame:
 
 # ---- person ages -------------------------------------------------------------------
 
+_AGE_COUNTS = "age INT, count BIGINT"
+
+
+def _age_totals(spark: SparkSession, counts_table: str, batch_id: int | None, every: int) -> DataFrame:
+    """Per-age totals through ``batch_id`` (all batches when None): last snapshot plus later deltas."""
+    deltas = _read_changes(spark, counts_table, _AGE_COUNTS)
+    if batch_id is None:
+        done = _committed_ids(spark, f"{counts_table.rstrip('/')}-snapshots", "through=")
+        last = max(done) if done else -1
+    else:
+        last = (batch_id // every) * every - 1
+        deltas = deltas.where(F.col("batch_id") <= batch_id)
+    if last >= 0:
+        snapshot = spark.read.schema(f"{_AGE_COUNTS}, batch_id BIGINT").parquet(_snapshot_dir(counts_table, last))
+        deltas = snapshot.unionByName(deltas.where(F.col("batch_id") > last))
+    return deltas.groupBy("age").agg(F.sum("count").alias("count"))
+
+
 def start_age_histogram(spark: SparkSession, source: str, counts_table: str, quarantine: str, checkpoint: str,
-                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Per batch: rejected documents to ``quarantine``, per-age counts of the batch to ``counts_table``."""
+                        files_per_batch: int | None = None, available_now: bool = True,
+                        snapshot_every: int = 8) -> StreamingQuery:
+    """Per batch: rejected documents to ``quarantine``, per-age counts of the batch to ``counts_table``.
+
+    Every ``snapshot_every`` batches the running totals are written as a snapshot, so
+    reading the histogram adds at most a few recent batch deltas to one snapshot.
+    """
     docs = read_arrivals(spark, source, PERSON_DOCS_SCHEMA, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -189,14 +212,16 @@ def start_age_histogram(spark: SparkSession, source: str, counts_table: str, qua
         _write_batch(person_ops.count_by_key(classified.where(F.col("reason").isNull()), "age"),
                      counts_table, batch_id)
         classified.unpersist()
+        if (batch_id + 1) % snapshot_every == 0:
+            (_age_totals(spark, counts_table, batch_id, snapshot_every).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").parquet(_snapshot_dir(counts_table, batch_id)))
 
     return _start(docs, handle, checkpoint, "append", available_now)
 
 
 def read_age_histogram(spark: SparkSession, counts_table: str) -> DataFrame:
-    """(age, count): batch counts added up."""
-    deltas = _read_changes(spark, counts_table, "age INT, count BIGINT")
-    return deltas.groupBy("age").agg(F.sum("count").alias("count"))
+    """(age, count): the last snapshot's totals plus the batch counts after it."""
+    return _age_totals(spark, counts_table, None, 1)
 
 
 # ---- pair lines --------------------------------------------------------------------
