@@ -41,7 +41,8 @@ _SOLID = _VALUES != 0
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _powers_to(n: int) -> list[np.ndarray]:
+def powers_to(n: int) -> list[np.ndarray]:
+    """Powers of the hash base, and of its inverse, up to an exponent below n."""
     if len(_powers[0]) < n:
         for k, base in enumerate((_BASE, _INVERSE)):
             steps = np.full(n, base, np.uint64)
@@ -107,7 +108,7 @@ def words(block: Block) -> Words:
     first[heads] = solid[heads]
     starts = np.flatnonzero(first)
     if len(starts):
-        power, inverse = _powers_to(len(solid))
+        power, inverse = powers_to(len(solid))
         hashes = mix(np.add.reduceat(_VALUES[block.data] * power[: len(solid)], starts) * inverse[starts])
     else:
         hashes = np.zeros(0, np.uint64)
@@ -121,7 +122,7 @@ def prefixes(block: Block, found: Words, size: int) -> np.ndarray:
     hashes = np.full(len(found.starts), size, np.uint64)
     for k in range(size):
         at = found.starts + k
-        hashes += np.where(at < ends, _VALUES[block.data[np.minimum(at, len(block.data) - 1)]], 0) * _powers_to(size + 1)[0][k]
+        hashes += np.where(at < ends, _VALUES[block.data[np.minimum(at, len(block.data) - 1)]], 0) * powers_to(size + 1)[0][k]
     return mix(hashes)
 
 
@@ -133,14 +134,14 @@ def shingles(found: Words, size: int) -> list[np.ndarray]:
     hashes, n = found.hashes, len(found.hashes)
     runs = np.zeros(max(0, n - size + 1), np.uint64)
     for k in range(size):
-        runs += hashes[k : n - size + 1 + k] * _powers_to(size + 2)[0][k + 1]
+        runs += hashes[k : n - size + 1 + k] * powers_to(size + 2)[0][k + 1]
     runs = mix(runs)
     out = []
     for start, stop in zip(found.firsts[:-1], found.firsts[1:]):
         if stop - start >= size:
             out.append(np.unique(runs[start : stop - size + 1]))
         elif stop > start:
-            own = hashes[start:stop] * _powers_to(size + 2)[0][1 : stop - start + 1]
+            own = hashes[start:stop] * powers_to(size + 2)[0][1 : stop - start + 1]
             out.append(mix(np.array([own.sum(dtype=np.uint64) + np.uint64(stop - start)])))
         else:
             out.append(np.zeros(0, np.uint64))
