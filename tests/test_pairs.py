@@ -75,3 +75,8 @@ def test_generic_validation_rules(spark):
     rej = {(r.name, r.age): r.reason for r in rejected_rows(
         df, [("missing_name", F.col("name").isNull()), ("missing_age", F.col("age").isNull())]).collect()}
     assert rej == {(None, 2): "missing_name", ("c", None): "missing_age", (None, None): "missing_name"}
+
+
+def test_other_line_separators_do_not_end_a_field(spark):
+    rows = spark.createDataFrame([("1 2 \u0085",), ("1 2 \u2028",)], "line string")
+    assert [r["reason"] for r in ops.pair_rejects(rows, keep=()).collect()] == ["field_count"] * 2

@@ -99,3 +99,8 @@ def test_bound_documents_match_python_json(spark, sf001, odd):
                 assert r.age == age, (oid, doc)
             else:
                 assert r.age is not None and json.loads(r.age) == age, (oid, doc)
+
+
+def test_single_quoted_documents_are_malformed(spark):
+    rows = spark.createDataFrame([("{'name':'A','age':3}",)], "doc string")
+    assert [r["reason"] for r in ops.person_rejects(rows, keep=()).collect()] == ["malformed"]

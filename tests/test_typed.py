@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wordcell.functions.case import convert_case, register_convert_case
+from wordcell.operators import aggregates
 from wordcell.functions.sums import exact_long_sum, typed_sum, wrapping_sum
 from wordcell.plans import typed as q
 from helpers import assert_same, duck
@@ -48,3 +49,10 @@ def test_sql_convert_case_agrees_with_columns(spark, sf001):
     a = {(r.row_id, r.two_arg) for r in q.sql_convert_case(spark, sf001).collect()}
     b = {(r.row_id, r.converted) for r in q.convert_case(spark, sf001).collect()}
     assert a == b
+
+
+def test_integral_sum_may_pass_the_range_on_the_way(spark):
+    values = [9223372036854775807, 1, -5]
+    for order in (values, values[::-1]):
+        rows = spark.createDataFrame([("a", v) for v in order], "g string, v long").coalesce(1)
+        assert aggregates.sum_integral(rows, "g", ["v"]).collect()[0]["sum_v"] == 9223372036854775803

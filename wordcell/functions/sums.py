@@ -16,11 +16,14 @@ _TWO_64 = 1 << 64
 
 
 def exact_long_sum(c: Column | str) -> Column:
-    """BIGINT sum of non-NULL values; NULL when there are none; raises on overflow."""
-    col = (F.col(c) if isinstance(c, str) else c).cast("bigint")
-    total = F.try_sum(col)
-    return F.when((F.count(col) > 0) & total.isNull(),
-                  F.raise_error(F.lit("BIGINT sum overflow")).cast("bigint")).otherwise(total)
+    """BIGINT sum of non-NULL values; NULL when there are none; raises if the total does not fit.
+
+    Partial sums may pass the 64-bit range, so the outcome does not depend on row order.
+    """
+    total = F.sum((F.col(c) if isinstance(c, str) else c).cast(T.DecimalType(28, 0)))
+    fits = total.isNull() | total.between(F.lit(str(-_TWO_63)).cast(T.DecimalType(38, 0)),
+                                          F.lit(str(_TWO_63 - 1)).cast(T.DecimalType(38, 0)))
+    return F.when(~fits, F.raise_error(F.lit("BIGINT sum overflow")).cast("bigint")).otherwise(total.try_cast("bigint"))
 
 
 def double_sum(c: Column | str) -> Column:

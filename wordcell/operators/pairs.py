@@ -15,8 +15,8 @@ from .validation import first_failure
 
 # Java regexes: one separator character, trailing separators, and a decimal integer field.
 SEPARATOR = r"[ \t\n\x0B\f\r]"
-TRAILING_SEPARATORS = r"[ \t\n\x0B\f\r]+$"
-INTEGER_FIELD = r"^[+-]?[0-9]+$"
+TRAILING_SEPARATORS = r"[ \t\n\x0B\f\r]+\z"
+INTEGER_FIELD = r"^[+-]?[0-9]+\z"
 
 
 def _int_field(field: Column) -> Column:

@@ -15,9 +15,9 @@ from .validation import first_failure
 
 # Fields read as text, so numbers, strings and objects all arrive for inspection.
 _BIND_SCHEMA = "name STRING, age STRING, city STRING, tags STRING, _corrupt STRING"
-_BIND_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+_BIND_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 # Java regex: a decimal number, optionally signed, with fraction or exponent, spaces around.
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 # Java regex: the source text of the last top-level "age" value (string, object, array or scalar).
 AGE_SOURCE = r'"age"\s*:\s*("(?:[^"\\]|\\.)*"|\{[^{}]*\}|\[[^\[\]]*\]|[^,\s{}\[\]]+)'
 

@@ -25,7 +25,7 @@ from ..schemas import CELL_MUTATIONS_SCHEMA, PAIR_LINES_SCHEMA, PERSON_DOCS_SCHE
 from ..sources.cells import read_cells, write_cells
 from ..sources.documents import read_documents, write_documents
 from ..sources.text import read_key_values, read_lines, read_lines_with_path, write_key_values
-from ..storage import new_path, spread
+from ..storage import new_path
 
 # Version given to every cell written by a product load: 2026-07-01T00:00:00Z in milliseconds.
 LOAD_VERSION = 1782864000000
@@ -52,7 +52,7 @@ def _text_input(spark: SparkSession, source: str, fmt: str, with_path: bool) ->
     if fmt == "text":
         return read_lines_with_path(spark, source) if with_path else read_lines(spark, source)
     if fmt == "parquet":
-        lines = spread(spark.read.schema(TEXT_LINES_SCHEMA).parquet(source))
+        lines = spark.read.schema(TEXT_LINES_SCHEMA).parquet(source)
         return lines.select("path", "line") if with_path else lines.select("line")
     raise ValueError(f"unknown input format {fmt!r}")
 
@@ -189,7 +189,7 @@ def mutation_batches_job(spark: SparkSession, mutations_source: str, cells_sourc
             return write_cells(state, target)
         current = new_path(spark, f"mutation-batch-{batch}")
         state.write.mode("errorifexists").parquet(current)
-    return write_cells(read_cells(spark, current), target)
+    return write_cells(cell_ops.latest_cells(read_cells(spark, current)), target)
 
 
 def user_scan_export_job(spark: SparkSession, cells_source: str, target: str, start: str | None,

@@ -47,20 +47,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_path(spark: SparkSession, name: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     return os.path.join(shared_dir(spark), "wordcell", f"{name}-{uuid.uuid4().hex}")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the session has task slots.
-
-    A large input already arrives in many splits and is returned unchanged; only a
-    small input stored in a few row groups pays for one extra shuffle so that
-    CPU-heavy steps such as tokenizing use more cores.  The fan-out is capped at 16
-    times the scan's own partitions, so a tiny input on a large cluster does not turn
-    into thousands of near-empty tasks.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
-    target = min(slots, 16 * max(current, 1))
-    if current < target:
-        return df.repartition(target)
-    return df
