@@ -117,8 +117,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     n_toxic, n_clean = float(totals[0] or 0), float(totals[1] or 0)
     if not n_toxic or not n_clean:
         return Model(np.zeros(0, np.uint64), np.zeros(0))
-    # The Dirichlet prior spreads _PRIOR_WORDS words over the vocabulary as the whole sample does.
-    prior = (F.col("toxic") + F.col("clean")) * (_PRIOR_WORDS / (n_toxic + n_clean))
+    # The Dirichlet prior spreads _PRIOR_WORDS words over the vocabulary as the whole sample does.  Half a
+    # word for each token keeps the variance of those that no clean document holds from growing without bound.
+    prior = (F.col("toxic") + F.col("clean")) * (_PRIOR_WORDS / (n_toxic + n_clean)) + 0.5
     toxic, clean = F.col("toxic") + prior, F.col("clean") + prior
     odds = F.log(toxic / (n_toxic + _PRIOR_WORDS - toxic)) - F.log(clean / (n_clean + _PRIOR_WORDS - clean))
     scored = counts.withColumn("odds", odds).withColumn("z", odds / F.sqrt(1 / toxic + 1 / clean))
