@@ -19,15 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .language import held_out
-from .tables import read_documents, read_table, unit
-from .words import Block, Words, blocks, prefixes, words
+from .tables import read_documents, read_table, staged, unit
+from .words import Block, Words, blocks, prefixes, shingles, words
 
 #: Labelled documents that a model is fitted on, on average; more are sampled by hash.
 FITTED_DOCUMENTS = 40_000
 #: Word beginnings, in bytes, from the most to the least specific.
-_BEGINNINGS = (6, 5, 4)
-_PRIOR_WORDS = 200.0
-_LEAST_Z = 3.0
+_BEGINNINGS = (6, 5)
+_PRIOR_DOCUMENTS = 1.0
 _ORDINARY = -0.1
 THRESHOLD = 0.3
 
@@ -86,13 +85,26 @@ def maximal_runs(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(first, stop, high - low) for first, stop, low, high, _ in runs]
 
 
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the smallest shingle hash of each text, which near copies mostly share."""
+    for block in blocks(batches):
+        least = [int(own[0].view(np.int64)) if len(own) else 0 for own in shingles(words(block), 5)]
+        yield pa.RecordBatch.from_arrays([*block.rows.columns, pa.array(least, pa.int64())], [*block.rows.schema.names, "sketch"])
+
+
 def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, toxic) of a bounded number of labelled documents."""
-    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    """(text, toxic) of a bounded number of labelled documents, one of each group of copies.
+
+    Many copies of a text would make all its words look typical of its label.
+    """
+    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
     total = known.count()
     part = known.where(unit(F.xxhash64(F.lit("sample"), "doc_id")) <= min(1.0, FITTED_DOCUMENTS / max(total, 1)))
     # Bounded by FITTED_DOCUMENTS.
-    return docs.select("doc_id", "text").join(F.broadcast(part), "doc_id").select("text", "toxic")
+    rows = staged(docs.select("doc_id", "text").join(F.broadcast(part), "doc_id").select("doc_id", "text", "toxic").mapInArrow(
+        _sketch, "doc_id long, text string, toxic long, sketch long"), "sample")
+    first = rows.groupBy("sketch").agg(F.min("doc_id").alias("doc_id"))
+    return rows.join(F.broadcast(first), ["sketch", "doc_id"]).select("text", "toxic")
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
@@ -102,29 +114,39 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             found = words(block)
-            toxic = np.repeat(block.rows.column("toxic").to_numpy() > 0, np.diff(found.firsts))
+            row = np.repeat(np.arange(block.rows.num_rows), np.diff(found.firsts))
+            toxic = block.rows.column("toxic").to_numpy() > 0
             for size in _BEGINNINGS:
-                tokens, inverse = np.unique(prefixes(block, found, size), return_inverse=True)
+                tokens = prefixes(block, found, size)
+                order = np.lexsort((row, tokens))
+                own_row, own = row[order], tokens[order]
+                # Once for each document, so a word that one document repeats is no evidence.
+                new = np.append(True, (own[1:] != own[:-1]) | (own_row[1:] != own_row[:-1]))[: len(own)]
+                tokens, inverse = np.unique(own[new], return_inverse=True)
+                found_toxic = toxic[own_row[new]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(tokens), size)), pa.array(tokens.view(np.int64)),
-                     pa.array(np.bincount(inverse, toxic, len(tokens))), pa.array(np.bincount(inverse, ~toxic, len(tokens)))],
-                    ["size", "token", "toxic", "clean"])
-
-    counts = sample.mapInArrow(count, "size long, token long, toxic double, clean double").groupBy("size", "token").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    totals = sample.mapInArrow(count, "size long, token long, toxic double, clean double").where(f"size = {_BEGINNINGS[0]}").agg(
-        F.sum("toxic"), F.sum("clean")).first()
-    n_toxic, n_clean = float(totals[0] or 0), float(totals[1] or 0)
+                    [pa.array(tokens.view(np.int64)), pa.array(np.bincount(inverse, found_toxic, len(tokens))),
+                     pa.array(np.bincount(inverse, ~found_toxic, len(tokens)))], ["token", "toxic", "clean"])
+
+    documents = {row["toxic"]: float(row["count"]) for row in
+                 sample.groupBy((F.col("toxic") > 0).cast("int").alias("toxic")).count().collect()}
+    n_toxic, n_clean = documents.get(1, 0.0), documents.get(0, 0.0)
     if not n_toxic or not n_clean:
         return Model(np.zeros(0, np.uint64), np.zeros(0))
-    # The Dirichlet prior spreads _PRIOR_WORDS words over the vocabulary as the whole sample does.  Half a
-    # word for each token keeps the variance of those that no clean document holds from growing without bound.
-    prior = (F.col("toxic") + F.col("clean")) * (_PRIOR_WORDS / (n_toxic + n_clean)) + 0.5
-    toxic, clean = F.col("toxic") + prior, F.col("clean") + prior
-    odds = F.log(toxic / (n_toxic + _PRIOR_WORDS - toxic)) - F.log(clean / (n_clean + _PRIOR_WORDS - clean))
-    scored = counts.withColumn("odds", odds).withColumn("z", odds / F.sqrt(1 / toxic + 1 / clean))
+    counts = staged(sample.mapInArrow(count, "token long, toxic double, clean double").groupBy("token").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "beginnings")
+    share = n_toxic / (n_toxic + n_clean)
+    # The Dirichlet prior adds _PRIOR_DOCUMENTS to each token, split between the labels as the sample is.
+    toxic, clean = F.col("toxic") + _PRIOR_DOCUMENTS * share, F.col("clean") + _PRIOR_DOCUMENTS * (1 - share)
+    odds = F.log(toxic / (n_toxic + _PRIOR_DOCUMENTS - toxic)) - F.log(clean / (n_clean + _PRIOR_DOCUMENTS - clean))
+    # Twice the log-likelihood ratio of the token's own split against the sample's.  Among v tokens that
+    # are independent of the label, the largest is about 2 log v, so chance finds hardly any above that.
+    seen = F.col("toxic") + F.col("clean")
+    ratio = 2 * (F.col("toxic") * F.log(F.col("toxic") / (seen * share))
+                 + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (seen * (1 - share)))).otherwise(0.0))
+    least = 2 * float(np.log(max(2, counts.where("toxic + clean > 1").count())))
     # The sample bounds the vocabulary, and few of its tokens are typical.
-    typical = scored.where((F.col("toxic") >= 3) & (F.col("z") >= _LEAST_Z)).select("token", "odds").toArrow()
+    typical = counts.where((F.col("toxic") > share * seen) & (ratio >= least)).select("token", odds.alias("odds")).toArrow()
     tokens, odds = typical["token"].to_numpy().view(np.uint64), typical["odds"].to_numpy()
     order = np.argsort(tokens)
     return _calibrate(sample, Model(tokens[order], odds[order]))
