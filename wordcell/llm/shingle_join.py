@@ -113,15 +113,25 @@ class SignatureTree:
                 parent[g] = g = parent[parent[g]]
             return g
 
+        joined = [False] * len(self.nodes)
+
+        def common(place: int) -> int | None:
+            """The group that all sets below a node belong to by now, if there is one."""
+            *_, children, members = self.nodes[place]
+            if not joined[place]:
+                own = {common(child) for child in children} if children else {root(groups[x]) for x in members}
+                joined[place] = len(own) == 1 and None not in own
+            return root(groups[members[0]]) if joined[place] else None
+
         found, pairs = [], [(0, 0)]
         while pairs:
             a, b = pairs.pop()
-            if not self.may_link(a, b):
+            if not self.may_link(a, b) or ((group := common(a)) is not None and group == common(b)):
                 continue
             left, right = self.nodes[a][4], self.nodes[b][4]
             if left or right:
-                both = [(x, y) for x in left or (a,) for y in right or (b,)]
-                pairs += [p for p in both if p[0] <= p[1]] if a == b else both
+                # Each half is joined before the two are compared, so halves of one group are skipped whole.
+                pairs += [left, *((x, x) for x in left)] if a == b else [(x, y) for x in left or (a,) for y in right or (b,)]
                 continue
             for x in self.nodes[a][5]:
                 for y in self.nodes[b][5]:
