@@ -191,6 +191,20 @@ def test_main_text_of_pages(spark):
     assert found == {i: "Title&\n\nOne two three\n\nFünf six" for i in range(4)} | {9: "", 10: "", 11: "plain"}
 
 
+def main_texts(spark, pages):
+    rows = [(i, f"http://h{i}.example/", page) for i, page in enumerate(pages)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_main_text_keeps_title_and_lead(spark):
+    lead, long = "A lead that tells in one sentence what the text is about.", "The story goes on for a while. " * 40
+    pages = [f"<body><div class=top>Welcome</div><div class=post><h1>Title</h1><div class=entry><p>{long}</div></div>",
+             f"<body><div class=top>Welcome</div><div class=post><div class=lead>{lead}</div><div class=entry><p>{long}</div></div>",
+             f"<body><main><h1>Title</h1><article><p>{long}</article></main>"]
+    assert main_texts(spark, pages) == [f"{first}\n\n{long.strip()}" for first in ("Title", lead, "Title")]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     nothing = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -1,7 +1,7 @@
 """Extract the main text of web pages, with the pages of a host agreeing on where it stands.
 
-Each page scores its containers by the text they hold outside links and votes for the
-best one's path of tags and classes.  The path that wins a host's vote is then read on
+Each page looks for the smallest container that leaves no title and no sentence behind and
+votes for its path of tags and classes.  The path that wins a host's vote is then read on
 all its pages, so a page with a short article and much else follows its neighbours.
 """
 
@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +34,29 @@ _BLOCKS = _TEXT_BLOCKS | frozenset("address article body details div fieldset hr
 _ENDED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
              "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"})}
 _WORDS = re.compile(r"[a-z]+")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ARTICLES = frozenset("article main".split())
+#: Share of the text outside links that counts as nearly all of it.
+_NEARLY_ALL = 0.9
+#: Characters outside links from which a block counts as a sentence.
+_SENTENCE = 40
+
+
+class _Text(NamedTuple):
+    """A block of text: the containers around it, and its characters outside links."""
+
+    path: tuple[str, ...]
+    text: str
+    size: int
+    heading: bool
 
 
 class _Page(HTMLParser):
-    """Collects the blocks of text outside menus and the like: (path of containers, text, characters in links)."""
+    """Collects the blocks of text outside menus and the like."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
+        self.blocks: list[_Text] = []
         self.open: list[tuple[str, str, bool]] = []
         self.text: list[str] = []
         self.linked = 0
@@ -52,7 +68,8 @@ class _Page(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             path = [step for tag, step, _ in self.open if tag in _BLOCKS and tag not in _TEXT_BLOCKS]
-            self.blocks.append((tuple(path), text, self.linked))
+            heading = any(tag in _HEADINGS for tag, *_ in self.open)
+            self.blocks.append(_Text(tuple(path), text, max(0, len(text) - self.linked), heading))
         self.text, self.linked = [], 0
 
     def close_to(self, ends: set[str], within: set[str]) -> None:
@@ -97,24 +114,59 @@ class _Page(HTMLParser):
                 self.linked += len(data)
 
 
+def _heaviest(blocks: list[_Text], depth: int, tags: frozenset[str] | None = None) -> tuple[tuple[str, ...], int]:
+    """The container with the most text, and its size: one step below ``depth``, or the outermost one of these tags."""
+    sizes: dict[tuple[str, ...], int] = defaultdict(int)
+    for block in blocks:
+        for k in range(depth, len(block.path) if tags else min(depth + 1, len(block.path))):
+            if tags is None or block.path[k].split(".")[0] in tags:
+                sizes[block.path[: k + 1]] += block.size
+                break
+    return max(((path, size) for path, size in sizes.items()), key=lambda found: found[::-1], default=((), 0))
+
+
+def _title_before(blocks: list[_Text], path: tuple[str, ...]) -> bool:
+    """Whether a heading stands before the first text of a container, other than that of a list of links."""
+    title = False
+    for block in blocks:
+        if block.path[: len(path)] == path:
+            return title
+        if block.heading:
+            title = True
+        elif 2 * block.size < len(block.text):
+            title = False
+    return title
+
+
 def best_container(page: _Page) -> tuple[str, ...] | None:
-    """The path with the most text outside links; what a container holds counts half for the one around it."""
-    scores: dict[tuple[str, ...], float] = defaultdict(float)
-    for path, text, linked in page.blocks:
-        scores[path] += len(text) - linked
-        if path:
-            scores[path[:-1]] += (len(text) - linked) / 2
-    if not scores:
+    """The path of the article: an article or main element with most of the text, or else the smallest
+    container that holds nearly all text outside links and leaves no title and no sentence behind."""
+    blocks = page.blocks
+    if not blocks:
         return None
-    best = max(scores, key=lambda path: (scores[path], path))
-    whole = [k for k, step in enumerate(best) if step.split(".")[0] in ("article", "main")]
-    return best[: whole[-1] + 1] if whole else best
+    if not any(block.size for block in blocks):
+        blocks = [block._replace(size=len(block.text)) for block in blocks]
+    path, size = _heaviest(blocks, 0, _ARTICLES)
+    if path and 2 * size >= sum(block.size for block in blocks):
+        if path[-1].split(".")[0] == "main":
+            blocks = [block for block in blocks if block.path[: len(path)] == path]
+            inner, inner_size = _heaviest(blocks, len(path), _ARTICLES)
+            if inner and 2 * inner_size >= size and not _title_before(blocks, inner):
+                return inner
+        return path
+    path = ()
+    while True:
+        inner, size = _heaviest(blocks, len(path))
+        left = [block.size for block in blocks if block.path[: len(inner)] != inner]
+        if not inner or size < _NEARLY_ALL * (size + sum(left)) or max(left, default=0) >= _SENTENCE or _title_before(blocks, inner):
+            return path
+        path, blocks = inner, [block for block in blocks if block.path[: len(inner)] == inner]
 
 
 def main_text(page: _Page, path: tuple[str, ...] | None) -> str:
     """The blocks below ``path``, or below the page's own best container if the page lacks it."""
     for chosen in (path, best_container(page)):
-        found = [text for own, text, _ in page.blocks if chosen is not None and own[: len(chosen)] == chosen]
+        found = [block.text for block in page.blocks if chosen is not None and block.path[: len(chosen)] == chosen]
         if found:
             return "\n\n".join(found)
     return ""
@@ -143,9 +195,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", host.alias("host"), "html")
     votes = pages.select("host", "html").mapInArrow(_vote, "host string, path array<string>").where("path is not null")
-    # Ties go to the path that sorts last, so reruns agree.
+    # Ties go to the outermost path, which holds more, then to the one that sorts last, so reruns agree.
     winners = votes.groupBy("host", "path").count().groupBy(F.col("host").alias("_host")).agg(
-        F.max(F.struct("count", "path"))["path"].alias("path"))
+        F.max(F.struct("count", -F.size("path"), "path"))["path"].alias("path"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
