@@ -205,6 +205,17 @@ def test_main_text_keeps_title_and_lead(spark):
     assert main_texts(spark, pages) == [f"{first}\n\n{long.strip()}" for first in ("Title", lead, "Title")]
 
 
+def test_main_text_inside_wrappers_and_open_heads(spark):
+    story, reply = "The story goes on for a while. " * 9, "A reader answers at length. " * 20
+    pages = [f"<body><div class='layout with-sidebar'><article><p>{story}</article><div class=sidebar>Side</div></div>",
+             f"<body><div id=page class='no-comments'><p>{story}</div>",
+             f"<body><div class='wrap sidebar-right'><article><p>{story}</article><div class=comments><article>{reply}</article></div></div>",
+             f"<body><div class='wrap sidebar-right'><p>{story}<div class=ad>Buy</div></div><p>Hello",
+             f"<html><head><title>T</title><meta charset=utf-8><p>{story}",
+             f"<html><head><title>T</title>{story}"]
+    assert main_texts(spark, pages) == [story.strip()] * len(pages)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     nothing = spark.createDataFrame([], "doc_id long, quality int, toxic int")

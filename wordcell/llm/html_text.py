@@ -21,13 +21,18 @@ from .tables import read_table
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never belong to an article.
-_OUTSIDE = frozenset("""head nav header footer aside form script style noscript template button select textarea
+_OUTSIDE = frozenset("""head title nav header footer aside form script style noscript template button select textarea
                         iframe object svg canvas dialog menu""".split())
 #: Words of class, id and role values that mark what surrounds an article.
 _OUTSIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
                               consent cookie cookies disqus footer header masthead menu nav navbar navigation newsletter
                               notice popup promo promoted related share sharing sidebar social sponsor sponsored
                               subscribe widget complementary contentinfo""".split())
+_COMMENTS = frozenset("comment comments disqus".split())
+#: Class words such as with-sidebar or no-comments tell what else the page has, not what the element is.
+_ELSEWHERE = re.compile(r"(?<!\S)(?:no|with|without|has|have)[-_]\S*")
+#: What may stand in a head; anything else ends it.
+_IN_HEAD = frozenset("title meta link script style base noscript template".split())
 _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre figcaption figure table tbody thead tr td th".split())
 _BLOCKS = _TEXT_BLOCKS | frozenset("address article body details div fieldset hr html main section summary".split()) | _OUTSIDE
 #: An opening tag ends an open element of these kinds, unless one of the containers lies between.
@@ -43,12 +48,14 @@ _SENTENCE = 40
 
 
 class _Text(NamedTuple):
-    """A block of text: the containers around it, and its characters outside links."""
+    """A block of text: the containers around it, its characters outside links, and the numbers of
+    the elements around it whose names mark them as no part of an article."""
 
     path: tuple[str, ...]
     text: str
     size: int
     heading: bool
+    named: tuple[int, ...]
 
 
 class _Page(HTMLParser):
@@ -57,19 +64,43 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[_Text] = []
-        self.open: list[tuple[str, str, bool]] = []
+        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = []
+        self.named: list[bool] = []
         self.text: list[str] = []
         self.linked = 0
         self.feed(html)
         self.close()
         self.end_block()
+        self.drop_named()
+
+    def drop_named(self) -> None:
+        """Drop what stands in elements marked by name, unless such an element wraps the article.
+
+        It does if it holds most of the text in article and main elements (of all text on a page without
+        them), or nearly all text.  Only the latter counts for comments, which can outgrow the article.
+        """
+        if not self.named:
+            return
+        inside = [any(step.split(".")[0] in _ARTICLES for step in block.path) for block in self.blocks]
+        if not any(inside):
+            inside = [True] * len(inside)
+        total = sum(block.size for block in self.blocks)
+        most = sum(block.size for block, own in zip(self.blocks, inside) if own)
+        held, held_inside = [0] * len(self.named), [0] * len(self.named)
+        for block, own in zip(self.blocks, inside):
+            for number in block.named:
+                held[number] += block.size
+                held_inside[number] += block.size * own
+        outside = {number for number, comments in enumerate(self.named)
+                   if held[number] <= _NEARLY_ALL * total and (comments or 2 * held_inside[number] <= most)}
+        self.blocks = [block for block in self.blocks if outside.isdisjoint(block.named)]
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            path = [step for tag, step, _ in self.open if tag in _BLOCKS and tag not in _TEXT_BLOCKS]
+            path = [step for tag, step, *_ in self.open if tag in _BLOCKS and tag not in _TEXT_BLOCKS]
             heading = any(tag in _HEADINGS for tag, *_ in self.open)
-            self.blocks.append(_Text(tuple(path), text, max(0, len(text) - self.linked), heading))
+            self.blocks.append(_Text(tuple(path), text, max(0, len(text) - self.linked), heading, self.open[-1][3] if self.open else ()))
         self.text, self.linked = [], 0
 
     def close_to(self, ends: set[str], within: set[str]) -> None:
@@ -80,7 +111,13 @@ class _Page(HTMLParser):
                 del self.open[place:]
                 return
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self.end_head()
         if tag in _BLOCKS:
             self.end_block()
             self.close_to({"p"}, _BLOCKS - {"p"})
@@ -94,10 +131,14 @@ class _Page(HTMLParser):
             return
         values = dict(attrs)
         names = " ".join(values.get(name) or "" for name in ("class", "id", "role")).lower()
-        outside = tag in _OUTSIDE or "hidden" in values or (
-            tag not in ("html", "body", "article", "main") and not _OUTSIDE_NAMES.isdisjoint(_WORDS.findall(names)))
+        _, _, outside, named = self.open[-1] if self.open else ("", "", False, ())
+        outside = outside or tag in _OUTSIDE or "hidden" in values
+        marks = _OUTSIDE_NAMES.intersection(_WORDS.findall(_ELSEWHERE.sub(" ", names)))
+        if marks and not outside and tag not in ("html", "body", "article", "main"):
+            named = (*named, len(self.named))
+            self.named.append(marks <= _COMMENTS)
         step = ".".join([tag, *sorted(set(_WORDS.findall((values.get("class") or "").lower())))])
-        self.open.append((tag, step, outside or bool(self.open and self.open[-1][2])))
+        self.open.append((tag, step, outside, named))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash does not close an HTML element
@@ -108,6 +149,8 @@ class _Page(HTMLParser):
         self.close_to({tag}, set() if tag in _BLOCKS else _BLOCKS)
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.end_head()
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
             if any(tag == "a" for tag, *_ in self.open):
