@@ -160,6 +160,18 @@ def test_benchmark_passages_with_substituted_words(spark, texts):
     assert [tuple(r) for r in found] == [(100, [1], 38)]
 
 
+def test_benchmark_quotations_and_shifted_words(spark):
+    item, long = [f"item{i}" for i in range(38)], [f"long{i}" for i in range(120)]
+    shifted = [word if i % 6 else f"other{i}" for i, word in enumerate(item[:30])]
+    shifted[14:14] = ["inserted"]
+    around = [f"around{i}" for i in range(60)]
+    rows = [(i, " ".join(around + middle + around), None, None) for i, middle in enumerate(
+        [long[20:55], shifted, item[:12], item[:6] + around * 3 + item[6:12] + around * 3 + item[12:18] + around * 3 + item[18:24]])]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(long))], "item_id long, text string")
+    found = decontamination.find_passages(table(spark, rows), items).collect()
+    assert by_key(map(tuple, found)) == [(0, [2], 35), (1, [1], 25)]
+
+
 def test_mix_reaches_its_targets(spark, texts):
     quality = spark.createDataFrame([(1, 1), (1, None), (None, 1), (4, 0)], "doc_id long, quality int")
     rows = mixing.mix_sources(table(spark, texts), quality).collect()

@@ -1,11 +1,14 @@
 """Find documents that contain passages of a benchmark, tolerating substituted words.
 
 Spaced seeds are hashes of a few words at fixed distances that skip the words between
-them, so a passage with some words replaced still shares seeds with its source.
+them, so a passage with some words replaced still shares seeds with its source.  Words
+put in or left out shift the rest of a passage; its parts are added up in their order.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +24,9 @@ MASKS = ("11101011", "1101100101", "110010100111", "1111")
 #: A passage counts when so many of the item's words stand in their places, or so many words of a long item.
 MATCHED_SHARE = 0.6
 MATCHED_WORDS = 40
+#: A quotation from an item counts from so many words in a row; each substituted word takes SUBSTITUTION more.
+QUOTED_WORDS = 13
+SUBSTITUTION = 3
 #: Benchmark text that is held in memory at a time; a larger benchmark is matched in several passes.
 PASS_BYTES = 16 << 20
 _FILTER_BITS = 20
@@ -62,17 +68,49 @@ class _Index:
         return np.unique(np.concatenate(found), axis=0)
 
 
-def _matched(item: np.ndarray, hashes: np.ndarray, at: int) -> int:
-    """Words of the item that stand in their places when its first word lies at ``at``."""
-    start, stop = max(0, at), min(len(hashes), at + len(item))
-    return int(np.count_nonzero(hashes[start:stop] == item[start - at : stop - at]))
+def _quoted(same: np.ndarray) -> bool:
+    """Whether some stretch of matched words is long enough for its substitutions."""
+    totals = np.concatenate(([0], np.cumsum(np.where(same, 1, -SUBSTITUTION))))
+    return int((totals - np.minimum.accumulate(totals)).max()) >= QUOTED_WORDS
+
+
+def _in_order(places: list[int], same: np.ndarray) -> int:
+    """The most words of an item that follow each other in both texts, over several places of its first word."""
+    lane, word = np.nonzero(same)
+    at = np.array(places)[lane] + word
+    ends: list[int] = []  # the longest increasing sequence; a word of the item counts once, so its last place comes first
+    for place in at[np.lexsort((-at, word))].tolist():
+        k = bisect_left(ends, place)
+        ends[k : k + 1] = [place]
+    return len(ends)
+
+
+def _passage(item: np.ndarray, hashes: np.ndarray, places: list[int]) -> int:
+    """Words of the item matched when its first word lies at these ascending places, 0 if they make no passage."""
+    least, best, quoted = min(MATCHED_SHARE * len(item), MATCHED_WORDS), 0, False
+    near: list[np.ndarray] = []
+    for k, at in enumerate(places):
+        start, stop = max(0, at), min(len(hashes), at + len(item))
+        same = np.zeros(len(item), bool)
+        same[start - at : stop - at] = hashes[start:stop] == item[start - at : stop - at]
+        matched = int(np.count_nonzero(same))
+        best, quoted = max(best, matched), quoted or (matched >= QUOTED_WORDS and _quoted(same))
+        near.append(same)
+        if k + 1 == len(places) or places[k + 1] - at > len(item):
+            if len(near) > 1:
+                lanes = np.stack(near)
+                if np.count_nonzero(lanes.any(0)) >= max(best + 1, min(least, QUOTED_WORDS)):
+                    best = max(best, _in_order(places[k + 1 - len(near) : k + 1], lanes))
+            near = []
+    return best if quoted or best >= least else 0
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document that holds a passage of a benchmark item: (doc_id, item_ids, matched).
 
-    ``matched`` is the largest number of an item's words found in their places.  A passage
-    counts with MATCHED_SHARE of the item's words, or MATCHED_WORDS words.  Items shorter
+    ``matched`` is the largest number of an item's words found in their order.  A passage
+    counts with MATCHED_SHARE of the item's words, or MATCHED_WORDS words, or a quotation of
+    QUOTED_WORDS words in a row, more if some are substituted.  Items shorter
     than the shortest mask, NULL and empty texts match nothing.  Rows that repeat a doc_id
     are answered together; an item repeated under other ids is listed with each.
     """
@@ -96,17 +134,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             index = _Index(parts)
             for block in blocks(batches):
                 text = words(block)
-                best: dict[tuple[int, int], int] = {}
+                places: dict[tuple[int, int], list[int]] = defaultdict(list)
                 for item, at in index.alignments(text.hashes).tolist():
-                    # The words of neighbouring rows follow one another; the row that holds most of the item has it.
+                    # The words of neighbouring rows follow one another; each row is matched by itself.
                     last = np.searchsorted(text.firsts, max(at, 0) + 1, "left") - 1
                     for row in range(last, block.rows.num_rows):
-                        first, stop = int(text.firsts[row]), int(text.firsts[row + 1])
+                        first = int(text.firsts[row])
                         if first >= at + len(parts[item]):
                             break
-                        matched = _matched(parts[item], text.hashes[first:stop], at - first)
-                        if matched >= min(MATCHED_SHARE * len(parts[item]), MATCHED_WORDS):
-                            best[row, item] = max(matched, best.get((row, item), 0))
+                        places[row, item].append(at - first)
+                best = {(row, item): matched for (row, item), own in places.items()
+                        if (matched := _passage(parts[item], text.hashes[text.firsts[row] : text.firsts[row + 1]], own))}
                 rows = sorted(best)
                 yield pa.RecordBatch.from_arrays(
                     [block.rows.column("doc_id").take(pa.array([r for r, _ in rows], pa.int64())),
