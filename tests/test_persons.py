@@ -104,3 +104,26 @@ def test_bound_documents_match_python_json(spark, sf001, odd):
 def test_single_quoted_documents_are_malformed(spark):
     rows = spark.createDataFrame([("{'name':'A','age':3}",)], "doc string")
     assert [r["reason"] for r in ops.person_rejects(rows, keep=()).collect()] == ["malformed"]
+
+
+# Invented documents whose fields are not of the expected type, or that are not one object.
+ODD_DOCS = {
+    "two": '{"name":"A","age":3} {"x":1}', "brace": '{"name":"A","age":3}}', "text": '{"name":"A","age":"{\\"$numberInt\\":\\"3\\"}"}',
+    "nested": '{"name":"A","age":7,"x":{"age":9}}', "number": '{"name":5,"age":1e1,"tags":["a",1]}',
+    "spaced": ' { "age" : 5.10 , "tags" : [ "a, b" , "c\\"]" ] , "name" : "\\u0041" , "city" : [] } ', "last": '{"name":"A","name":"B","age":1,"age":2}',
+    "mixed": '{"name":"A","age":{"$numberInt": "4"},"tags":["a",null]}', "none": '{"name":"A","age":4,"tags":[]}',
+}
+
+
+def test_fields_keep_type_and_source_text(spark):
+    df = spark.createDataFrame(list(ODD_DOCS.items()), "oid string, doc string")
+    got = {r.oid: (r.reason, r.age) for r in ops.classify_persons(df).collect()}
+    assert got == {"two": ("malformed", None), "brace": ("malformed", None), "text": ("bad_age", None), "nested": (None, 7),
+                   "number": (None, 10), "spaced": (None, 5), "last": (None, 2), "mixed": (None, 4), "none": (None, 4)}
+    bound = {r.oid: tuple(r)[1:] for r in ops.bind_documents(df).collect()}
+    assert bound == {
+        "two": (None, None, None, None, True), "brace": (None, None, None, None, True),
+        "text": ("A", '{"$numberInt":"3"}', None, None, False), "nested": ("A", "7", None, None, False),
+        "number": (None, "1e1", None, None, False), "spaced": ("A", "5.10", None, ["a, b", 'c"]'], False),
+        "last": ("B", "2", None, None, False), "mixed": ("A", '{"$numberInt": "4"}', None, None, False),
+        "none": ("A", "4", None, [], False)}

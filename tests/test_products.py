@@ -103,3 +103,17 @@ def test_json_attribute_dialect(spark):
                                "source_row_key string, content string")
     got = {r.source_row_key: r.attrs for r in ops.extract_attributes(df, dialect="json").collect()}
     assert got == {"a": {"p_id": "1", "p_name": "a,b (c)", "n": "5"}, "b": None, "c": None}
+
+
+def test_json_products_keep_source_text(spark):
+    # Made-up texts: numbers as written, and texts that are not one standard JSON object.
+    df = spark.createDataFrame([("a", '{"p_id":7,"p_name":"tea","price":5.10}'), ("b", "{'p_id':'7','p_name':'tea','price':'5'}"),
+                                ("c", '{"p_id":"1","p_name":"tea","price":"5"} {"p_id":"2"}'), ("d", '{"p_id":"1","p_name":null,"price":1}')],
+                               "source_row_key string, content string")
+    got = {r.source_row_key: r.reason or (r.id, r.name, r.price) for r in ops.classify_products_json(df).collect()}
+    assert got == {"a": ("7", "tea", "5.10"), "b": "missing_id", "c": "missing_id", "d": "missing_field"}
+
+
+@pytest.mark.parametrize("name", ["extract_products", "product_rejects", "latest_product_by_id", "sort_products", "duplicate_product_ids"])
+def test_each_text_is_cut_up_once(spark, sf001, name):
+    assert getattr(q, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString().count("regexp_extract_all") == 1

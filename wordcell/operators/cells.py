@@ -260,3 +260,68 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, cells_are_latest: bo
     changed = merge_puts(remaining, puts.unionByName(applying))
     kept = untouched.select(*CELL_COLUMNS) if cells_are_latest else latest_cells(untouched)
     return kept.unionByName(changed)
+
+
+def compare_rows(before: DataFrame, after: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """(key, change, old_* and new_* of each field) for every row of ``after``.
+
+    Both tables have one row per key.  ``change`` is ``new``, ``changed`` or
+    ``unchanged``; NULL differs from any value but not from NULL.
+    """
+    old = before.select(F.col(key).alias("_key"), *[F.col(f).alias(f"old_{f}") for f in fields])
+    same = F.lit(True)
+    for f in fields:
+        same = same & F.col(f"old_{f}").eqNullSafe(F.col(f))
+    change = F.when(F.col("_key").isNull(), "new").when(same, "unchanged").otherwise("changed")
+    both = [c for f in fields for c in (F.col(f"old_{f}"), F.col(f).alias(f"new_{f}"))]
+    return after.join(old, F.col(key) == F.col("_key"), "left").select(key, change.alias("change"), *both)
+
+
+def value_index(cells: DataFrame, qualifiers: Sequence[str], family: str = "f") -> DataFrame:
+    """(qualifier, value, row_keys): which rows hold each non-empty text as their newest value of a qualifier.
+
+    Turns a table that is keyed by row key into one that can be looked up by value.  Row
+    keys are in byte order, each once; their array is as long as the value is common.
+    """
+    newest = latest_cells(cells.where((F.col("family") == family) & F.col("qualifier").isin(*qualifiers)))
+    return (newest.where(F.octet_length("value") > 0)
+            .groupBy("qualifier", F.col("value").cast("string").alias("value"))
+            .agg(F.sort_array(F.collect_set("row_key")).alias("row_keys")))
+
+
+def find_rows(index: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(qualifier, value, row_key) for every wanted (qualifier, value) that the index holds."""
+    hits = index.join(wanted.select("qualifier", "value"), ["qualifier", "value"], "left_semi")
+    return hits.select("qualifier", "value", F.explode("row_keys").alias("row_key"))
+
+
+# Characters that would end a field or a line, and how they are written.
+ESCAPES = (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
+
+
+def escape_field(text: Column) -> Column:
+    """Text without tabs and line ends: backslash, tab, LF and CR as ``\\\\``, ``\\t``, ``\\n`` and ``\\r``."""
+    for raw, written in ESCAPES:
+        text = F.replace(text, F.lit(raw), F.lit(written))
+    return text
+
+
+def unescape_field(text: Column) -> Column:
+    """Undo ``escape_field``; what stands between escaped backslashes is read apart."""
+    def plain(part: Column) -> Column:
+        for raw, written in ESCAPES[1:]:
+            part = F.replace(part, F.lit(written), F.lit(raw))
+        return part
+    return F.array_join(F.transform(F.split(text, r"\\\\"), plain), "\\")
+
+
+def profile_lines(cells: DataFrame, family: str = "f", fields: Sequence[tuple[str, str]] = PROFILE_FIELDS) -> DataFrame:
+    """(row_key, line): every row as ``id:1 TAB name:Ulla TAB age:23 TAB row:row1``, without the fields it lacks."""
+    parts = [F.concat(F.lit(f"{name}:"), escape_field(F.col(name).cast("string"))) for name, _ in fields]
+    row = F.concat(F.lit("row:"), escape_field(F.col("row_key")))
+    return cells_to_rows(cells, family, fields).select("row_key", F.concat_ws("\t", *parts, row).alias("line"))
+
+
+def profile_line_key(line: Column) -> Column:
+    """The row key of a profile line: its last field."""
+    return unescape_field(F.substring_index(F.concat(F.lit("\t"), line), "\trow:", -1))

@@ -1,9 +1,9 @@
 """Person documents: binding JSON text to (name, age), validation and age counts.
 
-A document is valid when it parses as a JSON object.  Age may be a number, a string
-holding a decimal number (surrounding spaces allowed) or ``{"$numberInt": s}``; it is
-truncated toward zero, and NaN, other text or types and results outside the 32-bit
-range are unusable.  Everything is a native expression over ``from_json``.
+A document is valid when it is one JSON object.  Age may be a number, a string holding a
+decimal number (surrounding spaces allowed) or ``{"$numberInt": s}``; it is truncated
+toward zero, and NaN, other text or types and results outside the 32-bit range are
+unusable.  Everything is a native expression over the fields' source text.
 """
 
 from __future__ import annotations
@@ -11,60 +11,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.json_fields import object_fields, string_content, text_of
 from .validation import first_failure
 
-# Fields read as text, so numbers, strings and objects all arrive for inspection.
-_BIND_SCHEMA = "name STRING, age STRING, city STRING, tags STRING, _corrupt STRING"
-_BIND_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 # Java regex: a decimal number, optionally signed, with fraction or exponent, spaces around.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
-# Java regex: the source text of the last top-level "age" value (string, object, array or scalar).
-AGE_SOURCE = r'"age"\s*:\s*("(?:[^"\\]|\\.)*"|\{[^{}]*\}|\[[^\[\]]*\]|[^,\s{}\[\]]+)'
 
-REJECT_REASONS = ("malformed", "missing_name", "missing_age", "bad_age")
-
-
-def bind(doc: Column) -> Column:
-    """STRUCT(name, age, city, tags, _corrupt) of a JSON document, all fields as text."""
-    return F.from_json(doc, _BIND_SCHEMA, _BIND_OPTIONS)
-
-
-# Java regex: text that starts with '{' and ends with '}', apart from JSON whitespace.
-OBJECT_SHAPE = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
+# Java regex: a JSON string.
+STRINGS = r'"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+"'
 
-
-def is_object(bound: Column, doc: Column | None = None) -> Column:
-    """The document parsed as one JSON object, with nothing after it."""
-    ok = bound.isNotNull() & bound["_corrupt"].isNull()
-    return ok if doc is None else ok & doc.rlike(OBJECT_SHAPE)
+REJECT_REASONS = ("malformed", "missing_name", "missing_age", "bad_age")
 
 
-def _number_text(age_text: Column) -> Column:
-    """The numeric text inside an age value: the value itself or the ``$numberInt`` string."""
-    wrapped = F.from_json(age_text, "`$numberInt` STRING")["$numberInt"]
-    return F.when(F.startswith(age_text, F.lit("{")), wrapped).otherwise(age_text)
+def with_fields(df: DataFrame, doc: str, names: tuple[str, ...]) -> DataFrame:
+    """Add ``_f``: whether the document is valid, and the source text of its fields."""
+    return df.select("*", F.explode(F.array(object_fields(F.col(doc), names))).alias("_f"))
 
 
-def whole_age(age_text: Column) -> Column:
-    """INT age truncated toward zero, or NULL when the value is unusable."""
-    text = _number_text(age_text)
+def whole_age(source: Column) -> Column:
+    """INT age truncated toward zero from a value's JSON text, or NULL when it is unusable."""
+    wrapped = F.from_json(source, "`$numberInt` STRING")["$numberInt"]
+    text = F.when(source.startswith("{"), wrapped).otherwise(text_of(source))
     number = F.when(text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
     in_range = (number > F.lit(-2147483649.0)) & (number < F.lit(2147483648.0))
     return F.when(in_range, number.try_cast("int"))
 
 
 def classify_persons(df: DataFrame, doc: str = "doc") -> DataFrame:
-    """Adds ``name``, ``age`` (INT) and ``reason`` (NULL for accepted documents)."""
-    b = bind(F.col(doc))
-    bound = df.withColumn("_b", b)
-    age = whole_age(F.col("_b.age"))
-    valid = is_object(F.col("_b"), F.col(doc))
-    reason = first_failure([("malformed", ~valid), ("missing_name", F.col("_b.name").isNull()),
-                            ("missing_age", F.col("_b.age").isNull()), ("bad_age", age.isNull())])
-    return (bound.withColumn("reason", reason)
-            .withColumn("name", F.when(valid, F.col("_b.name")))
+    """Adds ``name``, ``age`` (INT) and ``reason`` (NULL for accepted documents).
+
+    A name that is not a string keeps its JSON text.
+    """
+    valid, name, source = F.col("_f.valid"), text_of(F.col("_f.name")), F.col("_f.age")
+    age = whole_age(source)
+    reason = first_failure([("malformed", ~valid), ("missing_name", name.isNull()),
+                            ("missing_age", text_of(source).isNull()), ("bad_age", age.isNull())])
+    return (with_fields(df, doc, ("name", "age")).withColumn("reason", reason)
+            .withColumn("name", F.when(valid, name))
             .withColumn("age", F.when(valid, age))
-            .drop("_b"))
+            .drop("_f"))
 
 
 def project_persons(df: DataFrame, doc: str = "doc", keep: tuple[str, ...] = ("oid",)) -> DataFrame:
@@ -103,21 +88,16 @@ def approx_quantiles(df: DataFrame, col: str, qs: tuple[float, ...], accuracy: i
 def bind_documents(df: DataFrame, doc: str = "doc", keep: tuple[str, ...] = ("oid",)) -> DataFrame:
     """Bind each document to (name, age, city, tags, corrupt) with an explicit schema.
 
-    ``age`` is kept as text: a string's content, or the value's exact source text for
-    numbers and objects (``17.0``, ``1e20``, ``{"$numberInt":"3"}``).  A document that
-    is not a JSON object has ``corrupt`` true and NULL fields.
+    ``name`` and ``city`` are NULL unless they are strings, and ``tags`` unless it is an
+    array of strings.  ``age`` is kept as text: a string's content, or another value's
+    exact source text (``17.0``, ``1e20``, ``{"$numberInt":"3"}``).  A document that is
+    not a JSON object has ``corrupt`` true and NULL fields.
     """
-    b = F.col("_b")
-    ok = is_object(b, F.col(doc))
-    source = F.try_element_at(F.regexp_extract_all(F.col(doc), F.lit(AGE_SOURCE), 1), F.lit(-1))
-    age = (F.when(b["age"].isNull(), F.lit(None))
-           .when(F.startswith(source, F.lit('"')) | source.isNull(), b["age"])
-           .otherwise(source))
-    tags = F.when(F.startswith(b["tags"], F.lit("[")), F.from_json(b["tags"], "ARRAY<STRING>"))
-    return (df.withColumn("_b", bind(F.col(doc)))
-            .select(*keep,
-                    F.when(ok, b["name"]).alias("name"),
-                    F.when(ok, age).alias("age"),
-                    F.when(ok, b["city"]).alias("city"),
-                    F.when(ok, tags).alias("tags"),
-                    (~ok).alias("corrupt")))
+    source = {name: F.when(F.col("_f.valid"), F.col(f"_f.{name}")) for name in ("name", "age", "city", "tags")}
+    items = F.from_json(source["tags"], "ARRAY<STRING>")
+    # Outside its strings, an array of strings has nothing but commas.
+    strings = F.regexp_replace(source["tags"], STRINGS, "").rlike(r"^\[[,\s]*\]\z") & ~F.exists(items, lambda tag: tag.isNull())
+    return (with_fields(df, doc, tuple(source))
+            .select(*keep, string_content(source["name"]).alias("name"), text_of(source["age"]).alias("age"),
+                    string_content(source["city"]).alias("city"), F.when(strings, items).alias("tags"),
+                    (~F.col("_f.valid")).alias("corrupt")))

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.attributes import attribute_map, attribute_tokens, has_key, value_of
+from ..functions.json_fields import object_fields, text_of
 from .cells import merge_puts, select_column
-from .persons import OBJECT_SHAPE
 from .validation import first_failure
 
 # Keys read from the attribute text, and the names they load into.
@@ -29,12 +29,16 @@ def select_content(cells: DataFrame, family: str = "f", qualifier: str = "conten
 
 
 def classify_products(contents: DataFrame, content: str = "content", dialect: str = "etl") -> DataFrame:
-    """Adds ``id``, ``name``, ``price`` and ``reason`` (NULL for valid rows)."""
+    """Adds ``id``, ``name``, ``price`` and ``reason`` (NULL for valid rows).
+
+    The tokens pass through a generator, which Spark neither copies into later filters
+    nor runs twice, so each text is cut up once.
+    """
     toks = attribute_tokens(F.col(content), dialect)
     t = F.col("_t")
     reason = first_failure([("missing_content", F.col(content).isNull()), ("missing_id", ~has_key(t, "p_id")),
                             ("missing_field", ~has_key(t, "p_name") | ~has_key(t, "price"))])
-    out = contents.withColumn("_t", toks).withColumn("reason", reason)
+    out = contents.select("*", F.explode(F.array(toks)).alias("_t")).withColumn("reason", reason)
     for key, name in PRODUCT_KEYS:
         out = out.withColumn(name, value_of(F.col("_t"), key))
     return out.drop("_t")
@@ -67,26 +71,24 @@ def extract_attributes(contents: DataFrame, content: str = "content", dialect: s
     present = contents.where(F.col(content).isNotNull())
     if dialect == "json":
         parsed = F.from_json(F.col(content), "MAP<STRING,STRING>")
-        attrs = F.when(F.col(content).rlike(OBJECT_SHAPE), parsed)
+        attrs = F.when(object_fields(F.col(content), [])["valid"], parsed)
     else:
         attrs = attribute_map(attribute_tokens(F.col(content), dialect))
     return present.select("source_row_key", attrs.alias("attrs"))
 
 
-# JSON dialect: the content read as a real JSON object.
-_JSON_SCHEMA = "p_id STRING, p_name STRING, price STRING, _corrupt STRING"
-
-
 def classify_products_json(contents: DataFrame, content: str = "content") -> DataFrame:
-    """Like ``classify_products`` but parsing real JSON; non-objects are ``missing_id``."""
-    j = F.from_json(F.col(content), _JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    ok = F.col("_j").isNotNull() & F.col("_j._corrupt").isNull() & F.col(content).rlike(OBJECT_SHAPE)
+    """Like ``classify_products`` but parsing real JSON; non-objects are ``missing_id``.
+
+    Values that are not strings keep their JSON text, so a price of 5.10 stays 5.10.
+    """
+    value = {name: text_of(F.col(f"_f.{key}")) for key, name in PRODUCT_KEYS}
     reason = first_failure([("missing_content", F.col(content).isNull()),
-                            ("missing_id", ~ok | F.col("_j.p_id").isNull()),
-                            ("missing_field", F.col("_j.p_name").isNull() | F.col("_j.price").isNull())])
-    return (contents.withColumn("_j", j).withColumn("reason", reason)
-            .withColumn("id", F.col("_j.p_id")).withColumn("name", F.col("_j.p_name"))
-            .withColumn("price", F.col("_j.price")).drop("_j"))
+                            ("missing_id", ~F.col("_f.valid") | value["id"].isNull()),
+                            ("missing_field", value["name"].isNull() | value["price"].isNull())])
+    fields = object_fields(F.col(content), [key for key, _ in PRODUCT_KEYS])
+    return (contents.select("*", F.explode(F.array(fields)).alias("_f")).withColumn("reason", reason)
+            .withColumns(value).drop("_f"))
 
 
 def latest_by_key(records: DataFrame, key: str = "id", order: str = "source_row_key",

@@ -54,6 +54,39 @@ def postings_from_frequencies(tf: DataFrame, doc: str = "path") -> DataFrame:
     return grouped.select("word", "postings", render_postings(F.col("postings"), doc).alias("postings_text"))
 
 
+def postings_by_prefix(df: DataFrame, prefix: str, doc: str = "path", text: str = "line") -> DataFrame:
+    """The rows of the inverted index whose word begins with ``prefix``, taken literally.
+
+    Other words are left out before the shuffle.
+    """
+    own = F.explode(F.filter(tokens(text), lambda word: word.startswith(prefix))).alias("word")
+    tf = df.select(doc, own).groupBy("word", doc).agg(F.count(F.lit(1)).alias("tf"))
+    return postings_from_frequencies(tf, doc)
+
+
+def word_pairs(df: DataFrame, text: str = "line") -> DataFrame:
+    """(first, second, count) of every two tokens that stand next to each other in a line, in that order."""
+    split = df.select(tokens(text).alias("t"))
+    pair = F.explode(F.arrays_zip(F.slice("t", 1, F.greatest(F.size("t") - 1, F.lit(0))).alias("first"),
+                                  F.slice("t", 2, F.size("t")).alias("second")))
+    return split.select(pair.alias("p")).groupBy("p.first", "p.second").count()
+
+
+def collocations(pairs: DataFrame, least: int = 5) -> DataFrame:
+    """(first, second, count, pmi): how much more often two words are neighbours than chance has it.
+
+    ``pmi`` is log2(count * all / (count of pairs with this first * of pairs with this
+    second)).  Pairs that occur fewer than ``least`` times are left out, but count in all
+    totals.  ``pairs`` is read four times; pass a written table.
+    """
+    firsts = pairs.groupBy("first").agg(F.sum("count").alias("f"))
+    seconds = pairs.groupBy("second").agg(F.sum("count").alias("s"))
+    total = pairs.agg(F.sum("count").cast("double")).scalar()
+    pmi = F.log2(F.col("count") * total / (F.col("f").cast("double") * F.col("s")))
+    return (pairs.where(F.col("count") >= least).join(firsts, "first").join(seconds, "second")
+            .select("first", "second", "count", pmi.alias("pmi")))
+
+
 def inverted_index(df: DataFrame, doc: str = "path", text: str = "line") -> DataFrame:
     """For each word, the documents holding it with the count in each, ordered by document."""
     return postings_from_frequencies(term_frequencies(df, doc, text), doc)

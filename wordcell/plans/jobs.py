@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from ..operators import cells as cell_ops
 from ..operators import pairs as pair_ops
+from ..operators import prices as price_ops
 from ..operators import persons as person_ops
 from ..operators import products as product_ops
 from ..operators import text as text_ops
 from ..schemas import CELL_MUTATIONS_SCHEMA, PAIR_LINES_SCHEMA, PERSON_DOCS_SCHEMA, TEXT_LINES_SCHEMA, USER_ROWS_SCHEMA
 from ..sources.cells import read_cells, write_cells
 from ..sources.documents import read_documents, write_documents
-from ..sources.text import read_key_values, read_lines, read_lines_with_path, write_key_values
+from ..sources.text import read_key_values, read_lines, read_lines_with_path, write_key_values, write_lines
 from ..storage import new_path
 
 # Version given to every cell written by a product load: 2026-07-01T00:00:00Z in milliseconds.
@@ -150,6 +151,32 @@ def product_etl_direct_job(spark: SparkSession, source: str, target: str, quaran
     return write_cells(puts, target)
 
 
+def price_history_job(spark: SparkSession, source: str, target: str, quarantine: str) -> str:
+    """Write the periods of each product's price, from all versions of the raw product table.
+
+    Texts without an id, a name or a price go to ``quarantine`` with row key, version and reason.
+    """
+    columns = ["row_key", "version", "id", "price"]
+    stage = stage_classified(spark, price_ops.classify_versions(read_cells(spark, source)), columns, "prices-classified")
+    schema = "row_key STRING, version BIGINT, id STRING, price STRING"
+    (_staged(spark, stage, schema, True).select("row_key", "version", "reason")
+     .write.mode("errorifexists").parquet(quarantine))
+    price_ops.price_periods(_staged(spark, stage, schema, False)).write.mode("errorifexists").parquet(target)
+    return target
+
+
+def contact_index_job(spark: SparkSession, cells_source: str, target: str, qualifiers: Sequence[str] = ("phone", "email")) -> str:
+    """Write a table that finds users by phone or e-mail, ordered by what is looked up."""
+    (cell_ops.value_index(read_cells(spark, cells_source), qualifiers).orderBy("qualifier", "value")
+     .write.mode("errorifexists").parquet(target))
+    return target
+
+
+def profile_export_job(spark: SparkSession, cells_source: str, target: str) -> str:
+    """Write one typed profile line for every row of the user table."""
+    return write_lines(cell_ops.profile_lines(read_cells(spark, cells_source)), "line", target)
+
+
 def user_table_load_job(spark: SparkSession, rows_source: str, cells_source: str, target: str) -> str:
     """Load typed profile rows into a new user table: named cells replaced, others kept."""
     rows = spark.read.schema(USER_ROWS_SCHEMA).parquet(rows_source)
@@ -262,6 +289,34 @@ def run_product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_ops.catalog(run_product_etl_grouped_job(spark, tables_dir))
 
 
+def run_product_load_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the grouped product load adds to or changes in the product table, one row per product."""
+    before = read_cells(spark, _table(tables_dir, "online_product"))
+    fields = ("name", "price")
+    return cell_ops.compare_rows(product_ops.catalog(before, fields=fields),
+                                 product_ops.catalog(run_product_etl_grouped_job(spark, tables_dir), fields=fields),
+                                 "row_key", fields)
+
+
+def run_price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price history of product_cells; the written periods read back."""
+    target = price_history_job(spark, _table(tables_dir, "product_cells"), new_path(spark, "price_history"),
+                               new_path(spark, "price_rejects"))
+    return spark.read.schema("id STRING, valid_from BIGINT, valid_to BIGINT, price STRING").parquet(target)
+
+
+def run_contact_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contact index of user_cells, read back."""
+    target = contact_index_job(spark, _table(tables_dir, "user_cells"), new_path(spark, "contact_index"))
+    return spark.read.schema("qualifier STRING, value STRING, row_keys ARRAY<STRING>").parquet(target)
+
+
+def run_profile_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile lines of user_cells, read back with the row key that each names."""
+    target = profile_export_job(spark, _table(tables_dir, "user_cells"), new_path(spark, "profiles"))
+    return read_lines(spark, target).select(cell_ops.profile_line_key(F.col("line")).alias("row_key"), "line")
+
+
 def run_user_table_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load of user_rows into user_cells; the new table read back."""
     target = user_table_load_job(spark, _table(tables_dir, "user_rows"), _table(tables_dir, "user_cells"),
@@ -291,3 +346,29 @@ def run_user_scan_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export of the id and name cells of rows [row1, row5) of user_cells."""
     return user_scan_export_job(spark, _table(tables_dir, "user_cells"), new_path(spark, "user_export"),
                                 EXPORT_START, EXPORT_STOP, EXPORT_PREFIXES)
+
+
+# Expected results as DuckDB SQL, over views of the input tables.
+PRICE_HISTORY_SQL = """
+WITH texts AS (
+  SELECT row_key, version, regexp_extract_all(decode(value), '[^(){}|":,]+') AS t
+  FROM product_cells WHERE family = 'f' AND qualifier = 'content'),
+sightings AS (
+  SELECT row_key, version, list_filter(t, lambda x, i: i % 2 = 0 AND t[i - 1] = 'p_id')[-1] AS id,
+         list_filter(t, lambda x, i: i % 2 = 0 AND t[i - 1] = 'p_name')[-1] AS name,
+         list_filter(t, lambda x, i: i % 2 = 0 AND t[i - 1] = 'price')[-1] AS price FROM texts),
+seen AS (
+  SELECT id, version, arg_max(price, encode(row_key)) AS price FROM sightings
+  WHERE id IS NOT NULL AND name IS NOT NULL AND price IS NOT NULL GROUP BY id, version),
+starts AS (
+  SELECT * FROM (SELECT *, lag(price) OVER (PARTITION BY id ORDER BY version) AS before FROM seen)
+  WHERE before IS NULL OR before <> price)
+SELECT id, version AS valid_from, lead(version) OVER (PARTITION BY id ORDER BY version) AS valid_to, price FROM starts
+"""
+
+CONTACT_INDEX_SQL = """
+SELECT qualifier, value, list(row_key ORDER BY encode(row_key)) AS row_keys FROM (
+  SELECT row_key, qualifier, decode(arg_max(value, version)) AS value FROM user_cells
+  WHERE family = 'f' AND qualifier IN ('phone', 'email') GROUP BY row_key, qualifier)
+WHERE value <> '' GROUP BY qualifier, value
+"""

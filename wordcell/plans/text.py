@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import search
 from ..operators import text as ops
 from ..storage import new_path, read_table
 
@@ -134,3 +135,56 @@ SELECT path, CAST(rank AS INTEGER) AS rank, word, tf FROM (
   FROM ({TERM_FREQUENCIES_SQL}))
 WHERE rank <= 10
 """
+
+
+# Parameters of the example searches.
+SEARCHES = ("Public License, version 2.", "Copyright reserved. Page", "that the Example")
+PREFIX = "th"
+
+
+def search_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten files that match each example search best, from a newly written index."""
+    index = search.write_search_index(_lines(spark, tables_dir), new_path(spark, "search-index"))
+    return search.search_files(spark, index, SEARCHES)
+
+
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that stand next to each other at least five times, with how much chance explains."""
+    pairs = new_path(spark, "word-pairs")
+    ops.word_pairs(_lines(spark, tables_dir)).write.parquet(pairs)
+    return ops.collocations(spark.read.schema("first STRING, second STRING, count BIGINT").parquet(pairs))
+
+
+def postings_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inverted index of all words that begin with th."""
+    return ops.postings_by_prefix(_lines(spark, tables_dir), PREFIX)
+
+
+SEARCH_FILES_SQL = f"""
+WITH tf AS ({TERM_FREQUENCIES_SQL}),
+docs AS (SELECT path, sum(tf) AS length FROM tf GROUP BY path),
+total AS (SELECT count(*) AS n, avg(length) AS mean FROM docs),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+asked AS (SELECT DISTINCT query, unnest(regexp_extract_all(query, '[^ \\t\\n\\r\\f]+')) AS word
+          FROM (SELECT unnest([{", ".join(f"'{q}'" for q in SEARCHES)}]) AS query)),
+scores AS (
+  SELECT query, path, round(sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf
+                                / (tf + 1.2 * (0.25 + 0.75 * length / mean))), 6) AS score
+  FROM asked JOIN tf USING (word) JOIN df USING (word) JOIN docs USING (path), total GROUP BY query, path)
+SELECT query, CAST(rank AS INTEGER) AS rank, path, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query ORDER BY score DESC, encode(path)) AS rank FROM scores)
+WHERE rank <= 10
+"""
+
+WORD_COLLOCATIONS_SQL = r"""
+WITH pairs AS (
+  SELECT toks[i] AS first, toks[i + 1] AS second, count(*) AS count
+  FROM (SELECT regexp_extract_all(line, '[^ \t\n\r\f]+') AS toks FROM text_lines) t, range(1, len(toks)) r(i)
+  GROUP BY ALL)
+SELECT first, second, CAST(count AS BIGINT) AS count,
+       log2(count * (SELECT sum(count) FROM pairs)
+            / (CAST(sum(count) OVER (PARTITION BY first) AS DOUBLE) * sum(count) OVER (PARTITION BY second))) AS pmi
+FROM pairs QUALIFY count >= 5
+"""
+
+POSTINGS_BY_PREFIX_TEXT_SQL = f"SELECT * FROM ({INVERTED_INDEX_TEXT_SQL}) WHERE starts_with(word, '{PREFIX}')"
