@@ -50,9 +50,8 @@ def apply_mutations(cells, mutations):
         lowest[rk] = min(ver, lowest.get(rk, ver))
     outcomes = {}
     for (rk, ver), rows in guarded.items():
-        guards = [r["guard_qualifier"] for r in rows if r["guard_qualifier"] is not None]
-        g = snap.get((rk, "f", max(guards))) if guards else None
-        ok = ver == lowest[rk] and (g is None or g[1] == b"")
+        guards = [snap.get((rk, "f", r["guard_qualifier"])) for r in rows if r["guard_qualifier"] is not None]
+        ok = ver == lowest[rk] and all(g is None or g[1] == b"" for g in guards)
         outcomes[(rk, ver)] = (len({r["qualifier"] for r in rows}), ok)
         if ok:
             puts += [(r["row_key"], r["family"], r["qualifier"], r["version"], r["value"])

@@ -155,7 +155,7 @@ def test_guarded_puts_alone_match_brute_force(spark, sf001, odd):
     from wordcell.plans import cells
     for folder in (sf001, odd):
         got = _set(cells.put_if_absent(spark, folder))
-        guarded = [m for m in _muts(f"{folder}/cell_mutations.parquet") if m["op"] == "put_if_absent"]
+        guarded = [m for m in _muts(f"{folder}/cell_mutations.parquet") if m["op"] == "put_if_absent" and m["value"] is not None]
         want, _ = brute.apply_mutations(_cells(f"{folder}/user_cells.parquet"), guarded)
         assert got == want
 
@@ -184,3 +184,64 @@ def test_profile_codecs_match_python(spark, sf001, odd):
             expect = (int.from_bytes(val, "big", signed=True) if len(val) == 4 else None) if q == "age" \
                 else val.decode("utf-8")
             assert getattr(decoded[rk], q) == expect, (rk, q)
+
+
+def test_change_feed_replays_to_the_final_table(spark, sf001, odd):
+    for folder in (sf001, odd):
+        values = {c: cell[1] for c, cell in brute.newest(_cells(f"{folder}/user_cells.parquet")).items()}
+        state, expected, muts = _cells(f"{folder}/user_cells.parquet"), set(), _muts(f"{folder}/cell_mutations.parquet")
+        for batch in sorted({m["batch_id"] for m in muts}):
+            before = {c: cell[1] for c, cell in brute.newest(state).items()}
+            state, _ = brute.apply_mutations(state, [m for m in muts if m["batch_id"] == batch])
+            after = {c: cell[1] for c, cell in brute.newest(state).items()}
+            for c in before.keys() | after.keys():
+                old, new = before.get(c), after.get(c)
+                if old != new:
+                    change = "added" if old is None else "removed" if new is None else "changed"
+                    expected.add((batch, *c, change, old, new))
+        rows = [tuple(bytes(x) if isinstance(x, bytearray) else x for x in r) for r in jobs.run_user_change_feed(spark, folder).collect()]
+        assert len(rows) == len(expected) and set(rows) == expected
+        for row in sorted(rows, key=lambda r: r[0]):
+            values.pop(row[1:4], None)
+            if row[6] is not None:
+                values[row[1:4]] = row[6]
+        assert values == {c: cell[1] for c, cell in brute.newest(state).items()}
+
+
+def test_a_batch_writes_only_the_rows_it_names(spark, tmp_path):
+    # Made-up table and changes: r2 loses all its cells and comes back.
+    from wordcell.sources import row_log
+    cell = "row_key string, family string, qualifier string, version long, value binary"
+    base = spark.createDataFrame([("r1", "f", "a", 1, b"1"), ("r1", "f", "a", 2, b"2"), ("r2", "f", "a", 1, b"1"), ("r3", "f", "a", 1, b"1")], cell)
+    log = str(tmp_path / "log")
+    states = [[], [("r2", "f", "b", 3, b"3")]]
+    for step, rows in enumerate(states):
+        row_log.write_rows(spark.createDataFrame(rows, cell), spark.createDataFrame([("r2",), ("r2",)], "row_key string"), log, step)
+        assert {r.row_key for r in spark.read.parquet(f"{log}/step={step}").collect()} == {"r2"}
+    assert _set(row_log.read_rows(base, log, 0)) == {("r1", "f", "a", 1, b"1"), ("r1", "f", "a", 2, b"2"), ("r2", "f", "a", 1, b"1"), ("r3", "f", "a", 1, b"1")}
+    others = {("r1", "f", "a", 2, b"2"), ("r3", "f", "a", 1, b"1")}
+    assert _set(row_log.read_rows(base, log, 1)) == others
+    assert _set(row_log.read_rows(base, log, 2)) == others | {("r2", "f", "b", 3, b"3")}
+    short = row_log.compact(spark, log, 2, str(tmp_path / "short"))
+    assert _set(row_log.read_rows(base, short, 1)) == others | {("r2", "f", "b", 3, b"3")}
+
+
+def test_puts_without_a_cell_are_reported(spark, odd):
+    from wordcell.plans import cells
+    for op, query in (("put", cells.upsert_cells), ("put_if_absent", cells.put_if_absent)):
+        rejects = new_path(spark, "rejects")
+        query(spark, odd, rejects)
+        want = {(m["mutation_id"], "missing_version" if m["version"] is None else "missing_value")
+                for m in _muts(f"{odd}/cell_mutations.parquet") if m["op"] == op and None in (m["version"], m["value"])}
+        got = [tuple(r) for r in spark.read.parquet(rejects).collect()]
+        assert set(got) == want and len(got) == len(want) > 0
+
+
+def test_every_guard_of_a_put_counts(spark):
+    # Made-up puts: the second names a guard that is set, and a row without a value blocks nothing.
+    from wordcell.operators import cells as ops
+    cell = "row_key string, family string, qualifier string, version long, value binary"
+    table = spark.createDataFrame([("r1", "f", "a", 1, b"set"), ("r1", "f", "z", 1, b"")], cell)
+    puts = spark.createDataFrame([("r1", "f", "n", 5, b"1", "z"), ("r1", "f", "m", 5, b"1", "a"), ("r2", "f", "n", 5, b"1", None)],
+                                 f"{cell}, guard_qualifier string")
+    assert {(r.row_key, r.applied) for r in ops.guarded_put_outcomes(table, puts).collect()} == {("r1", False), ("r2", True)}

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codec import decode_int32, decode_text, encode_int32, encode_text
+from .validation import rejected_rows
 
 COORD = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = COORD + ["version", "value"]
@@ -191,23 +192,19 @@ def guarded_put_outcomes(cells: DataFrame, guarded: DataFrame, guard_family: str
     """(row_key, version, cells, applied) for every guarded put.
 
     A guarded put is the rows sharing row key and version.  Per row only the
-    lowest-version put counts, and it applies whole only if, in ``cells`` as given,
-    the row's guard cell is absent or its newest value is empty.
+    lowest-version put counts, and it applies whole only if every guard cell that it
+    names is, in ``cells`` as given, absent or empty in its newest version.  A put that
+    names no guard is free to apply.
     """
-    puts = guarded.groupBy("row_key", "version").agg(
-        F.count_distinct("qualifier").cast("int").alias("cells"),
-        F.max("guard_qualifier").alias("guard"))
-    first = puts.withColumn("_first", F.col("version") == F.min("version").over(Window.partitionBy("row_key")))
-    wanted = first.where("_first").select("row_key", F.col("guard").alias("qualifier"))
-    guard_cells = (cells.where(F.col("family") == guard_family)
-                   .join(wanted, ["row_key", "qualifier"], "left_semi")
-                   .groupBy("row_key", "qualifier")
-                   .agg(F.max(F.struct("version", "value"))["value"].alias("_guard_value")))
-    joined = first.join(guard_cells, (first["row_key"] == guard_cells["row_key"])
-                        & (first["guard"] == guard_cells["qualifier"]), "left")
-    free = guard_cells["_guard_value"].isNull() | (F.octet_length(guard_cells["_guard_value"]) == 0)
-    return joined.select(first["row_key"], first["version"], first["cells"],
-                         (F.col("_first") & free).alias("applied"))
+    puts = guarded.groupBy("row_key", "version").agg(F.count_distinct("qualifier").cast("int").alias("cells"))
+    first = F.col("version") == F.min("version").over(Window.partitionBy("row_key"))
+    guards = (guarded.where(F.col("guard_qualifier").isNotNull())
+              .select("row_key", "version", F.col("guard_qualifier").alias("qualifier")).distinct())
+    held = latest_cells(cells.where(F.col("family") == guard_family).join(guards, ["row_key", "qualifier"], "left_semi"))
+    blocked = (guards.join(held.where(F.octet_length("value") > 0).select("row_key", "qualifier"), ["row_key", "qualifier"])
+               .select("row_key", "version").distinct().withColumn("_blocked", F.lit(True)))
+    return (puts.withColumn("_first", first).join(blocked, ["row_key", "version"], "left")
+            .select("row_key", "version", "cells", (F.col("_first") & F.col("_blocked").isNull()).alias("applied")))
 
 
 def apply_guarded_puts(cells: DataFrame, guarded: DataFrame, guard_family: str = "f",
@@ -241,6 +238,19 @@ def split_mutations(mutations: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
     return puts, guarded, deletes
 
 
+def rejected_puts(mutations: DataFrame, op: str = "put") -> DataFrame:
+    """(mutation_id, reason) of the puts that carry no cell: ``missing_version`` or ``missing_value``."""
+    rules = [("missing_version", F.col("version").isNull()), ("missing_value", F.col("value").isNull())]
+    return rejected_rows(mutations.where(F.col("op") == op), rules).select("mutation_id", "reason").distinct()
+
+
+def change_rows(cells: DataFrame, mutations: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
+    """``cells`` after deletes, guarded puts and puts judged against them, one cell per coordinate."""
+    puts, guarded, deletes = split_mutations(mutations)
+    applying = apply_guarded_puts(cells, guarded, outcomes=outcomes)
+    return merge_puts(delete_cells(cells, deletes), puts.unionByName(applying))
+
+
 def apply_mutations(cells: DataFrame, mutations: DataFrame, cells_are_latest: bool = False,
                     outcomes: DataFrame | None = None) -> DataFrame:
     """Deletes, guarded puts and puts against one snapshot, then one cell per coordinate.
@@ -254,10 +264,7 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, cells_are_latest: bo
     touched = mutations.select("row_key")
     affected = cells.join(touched, "row_key", "left_semi")
     untouched = cells.join(touched, "row_key", "left_anti")
-    puts, guarded, deletes = split_mutations(mutations)
-    remaining = delete_cells(affected, deletes)
-    applying = apply_guarded_puts(affected, guarded, outcomes=outcomes)
-    changed = merge_puts(remaining, puts.unionByName(applying))
+    changed = change_rows(affected, mutations, outcomes)
     kept = untouched.select(*CELL_COLUMNS) if cells_are_latest else latest_cells(untouched)
     return kept.unionByName(changed)
 
@@ -325,3 +332,16 @@ def profile_lines(cells: DataFrame, family: str = "f", fields: Sequence[tuple[st
 def profile_line_key(line: Column) -> Column:
     """The row key of a profile line: its last field."""
     return unescape_field(F.substring_index(F.concat(F.lit("\t"), line), "\trow:", -1))
+
+
+def changed_values(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(row_key, family, qualifier, change, old_value, new_value) of coordinates whose newest value differs.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; a new version of the same value is no change.
+    """
+    sides = before.select(*CELL_COLUMNS, F.lit(0).alias("_side")).unionByName(after.select(*CELL_COLUMNS, F.lit(1).alias("_side")))
+    newest = [F.max(F.when(F.col("_side") == side, F.struct("version", "value")))["value"].alias(name)
+              for side, name in enumerate(("old_value", "new_value"))]
+    change = F.when(F.col("old_value").isNull(), "added").when(F.col("new_value").isNull(), "removed").otherwise("changed")
+    return (sides.groupBy(*COORD).agg(*newest).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+            .select(*COORD, change.alias("change"), "old_value", "new_value"))

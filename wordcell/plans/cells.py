@@ -73,16 +73,26 @@ def user_age_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.count_int_values(_users(spark, tables_dir), "f", "age")
 
 
-def upsert_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The user table after the plain puts of ``cell_mutations``."""
-    puts, _, _ = ops.split_mutations(_mutations(spark, tables_dir))
+def upsert_cells(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+    """The user table after the plain puts of ``cell_mutations``.
+
+    Puts that carry no cell are reported at ``rejects``, by default a new folder.
+    """
+    mutations = _mutations(spark, tables_dir)
+    ops.rejected_puts(mutations).write.parquet(rejects or new_path(spark, "rejected-puts"))
+    puts, _, _ = ops.split_mutations(mutations)
     return ops.merge_puts(_users(spark, tables_dir), puts)
 
 
-def put_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The user table after the guarded puts of ``cell_mutations``."""
-    users = _users(spark, tables_dir)
-    _, guarded, _ = ops.split_mutations(_mutations(spark, tables_dir))
+def put_if_absent(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+    """The user table after the guarded puts of ``cell_mutations``.
+
+    Rows that carry no cell are reported at ``rejects``, by default a new folder, and
+    take no part: neither their version nor their guard counts.
+    """
+    users, mutations = _users(spark, tables_dir), _mutations(spark, tables_dir)
+    ops.rejected_puts(mutations, "put_if_absent").write.parquet(rejects or new_path(spark, "rejected-puts"))
+    _, guarded, _ = ops.split_mutations(mutations.where(F.col("value").isNotNull()))
     return ops.merge_puts(users, ops.apply_guarded_puts(users, guarded))
 
 

@@ -23,6 +23,7 @@ from ..operators import persons as person_ops
 from ..operators import products as product_ops
 from ..operators import text as text_ops
 from ..schemas import CELL_MUTATIONS_SCHEMA, PAIR_LINES_SCHEMA, PERSON_DOCS_SCHEMA, TEXT_LINES_SCHEMA, USER_ROWS_SCHEMA
+from ..sources import row_log
 from ..sources.cells import read_cells, write_cells
 from ..sources.documents import read_documents, write_documents
 from ..sources.text import read_key_values, read_lines, read_lines_with_path, write_key_values, write_lines
@@ -199,24 +200,33 @@ def cell_mutation_job(spark: SparkSession, mutations_source: str, cells_source:
     return write_cells(cell_ops.apply_mutations(cells, mutations, outcomes=report), target)
 
 
-def mutation_batches_job(spark: SparkSession, mutations_source: str, cells_source: str, target: str) -> str:
+# After this many batches, what they changed is written anew as one.
+COMPACT_EVERY = 8
+
+
+def mutation_batches_job(spark: SparkSession, mutations_source: str, cells_source: str, target: str,
+                         feed: str | None = None) -> str:
     """Apply mutation batches strictly in ``batch_id`` order, each to the previous result.
 
-    Every intermediate table is written to the shared folder and read back, which
-    cuts the lineage between batches and lets a lost executor recompute only the
-    current batch.  Only the short list of distinct batch ids reaches the driver.
+    A batch writes only the rows that it names; rows that no batch names are written
+    once, in the final table.  That cuts the lineage between batches, so a lost executor
+    repeats no more than the current one.  Only the short list of distinct batch ids
+    reaches the driver.  With ``feed``, what each batch really changed is written there,
+    in a folder of its own (see ``cells.changed_values``).
     """
     mutations = spark.read.schema(CELL_MUTATIONS_SCHEMA).parquet(mutations_source)
-    batch_ids = sorted(r.batch_id for r in mutations.select("batch_id").distinct().collect())
-    current = cells_source
-    for i, batch in enumerate(batch_ids):
-        state = cell_ops.apply_mutations(read_cells(spark, current), mutations.where(F.col("batch_id") == batch),
-                                         cells_are_latest=i > 0)
-        if i == len(batch_ids) - 1:
-            return write_cells(state, target)
-        current = new_path(spark, f"mutation-batch-{batch}")
-        state.write.mode("errorifexists").parquet(current)
-    return write_cells(cell_ops.latest_cells(read_cells(spark, current)), target)
+    base, log, steps = read_cells(spark, cells_source), new_path(spark, "changed-rows"), 0
+    for batch in sorted(r.batch_id for r in mutations.select("batch_id").distinct().collect()):
+        changes = mutations.where(F.col("batch_id") == batch)
+        before = row_log.read_rows(base, log, steps, changes)
+        row_log.write_rows(cell_ops.change_rows(before, changes), changes, log, steps)
+        if feed:
+            (cell_ops.changed_values(before, row_log.read_rows(base, log, steps + 1, changes))
+             .write.mode("errorifexists").parquet(f"{feed}/batch_id={batch}"))
+        steps += 1
+        if steps == COMPACT_EVERY:
+            log, steps = row_log.compact(spark, log, steps, new_path(spark, "changed-rows")), 1
+    return write_cells(cell_ops.latest_cells(row_log.read_rows(base, log, steps)), target)
 
 
 def user_scan_export_job(spark: SparkSession, cells_source: str, target: str, start: str | None,
@@ -338,6 +348,16 @@ def run_mutation_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_cells(spark, target)
 
 
+def run_user_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each batch of cell_mutations changed in user_cells; all folders of the feed read back."""
+    feed = new_path(spark, "user_changes")
+    mutation_batches_job(spark, _table(tables_dir, "cell_mutations"), _table(tables_dir, "user_cells"),
+                         new_path(spark, "user_cells"), feed)
+    columns = "row_key STRING, family STRING, qualifier STRING, change STRING, old_value BINARY, new_value BINARY"
+    return spark.read.schema(f"batch_id INT, {columns}").parquet(feed).select(
+        "batch_id", "row_key", "family", "qualifier", "change", "old_value", "new_value")
+
+
 # Parameters of the user export: keys in [row1, row5), id and name columns.
 EXPORT_START, EXPORT_STOP, EXPORT_PREFIXES = "row1", "row5", ("id", "name")
 
