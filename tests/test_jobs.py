@@ -122,6 +122,39 @@ def test_user_scan_export(spark, sf001):
     assert got == want
 
 
+def test_product_table_appears_when_it_is_whole(spark, sf001, tmp_path, monkeypatch):
+    from wordcell.operators import products as product_ops
+    target, sources = str(tmp_path / "table"), [f"{sf001}/product_cells.parquet", f"{sf001}/online_product.parquet"]
+
+    def run():
+        return jobs.product_etl_grouped_job(spark, *sources, target, new_path(spark, "rejects"))
+
+    whole = product_ops.load_products
+    with monkeypatch.context() as patch:  # the first run dies while it writes
+        patch.setattr(product_ops, "load_products", lambda *args: whole(*args).withColumn(
+            "value", F.when(F.col("row_key") > "900", F.raise_error(F.lit("killed")).cast("binary")).otherwise(F.col("value"))))
+        try:
+            run()
+            raise AssertionError("the run should have failed")
+        except Exception as error:
+            assert "killed" in str(error)
+    assert not os.path.exists(target)
+    assert _set(jobs.read_cells(spark, run())) == _set(jobs.run_product_etl_grouped_job(spark, sf001))
+    try:
+        run()
+        raise AssertionError("a finished table was written over")
+    except FileExistsError:
+        pass
+
+
+def test_secondary_sort_without_valid_lines(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "p", "x"), (2, "p", "")], "line_id long, path string, line string")
+    rows.write.parquet(str(tmp_path / "in"))
+    out = jobs.secondary_sort_job(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "rejects"))
+    assert jobs.read_secondary_sort_output(spark, out).collect() == []
+    assert spark.read.parquet(str(tmp_path / "rejects")).count() == 2
+
+
 def test_job_quarantines_equal_reject_queries(spark, sf001):
     q1, q2, q3 = (new_path(spark, n) for n in ("q-pairs", "q-persons", "q-products"))
     jobs.secondary_sort_job(spark, f"{sf001}/pair_lines.parquet", new_path(spark, "ss"), q1)

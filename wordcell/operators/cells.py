@@ -196,15 +196,13 @@ def guarded_put_outcomes(cells: DataFrame, guarded: DataFrame, guard_family: str
     names is, in ``cells`` as given, absent or empty in its newest version.  A put that
     names no guard is free to apply.
     """
-    puts = guarded.groupBy("row_key", "version").agg(F.count_distinct("qualifier").cast("int").alias("cells"))
+    named = guarded.select("row_key", F.col("guard_qualifier").alias("qualifier"))
+    guards = latest_cells(cells.where(F.col("family") == guard_family).join(named, ["row_key", "qualifier"], "left_semi"))
+    held = guards.where(F.octet_length("value") > 0).select("row_key", F.col("qualifier").alias("guard_qualifier"), F.lit(1).alias("_held"))
+    puts = guarded.join(held, ["row_key", "guard_qualifier"], "left").groupBy("row_key", "version").agg(
+        F.count_distinct("qualifier").cast("int").alias("cells"), F.count("_held").alias("_held"))
     first = F.col("version") == F.min("version").over(Window.partitionBy("row_key"))
-    guards = (guarded.where(F.col("guard_qualifier").isNotNull())
-              .select("row_key", "version", F.col("guard_qualifier").alias("qualifier")).distinct())
-    held = latest_cells(cells.where(F.col("family") == guard_family).join(guards, ["row_key", "qualifier"], "left_semi"))
-    blocked = (guards.join(held.where(F.octet_length("value") > 0).select("row_key", "qualifier"), ["row_key", "qualifier"])
-               .select("row_key", "version").distinct().withColumn("_blocked", F.lit(True)))
-    return (puts.withColumn("_first", first).join(blocked, ["row_key", "version"], "left")
-            .select("row_key", "version", "cells", (F.col("_first") & F.col("_blocked").isNull()).alias("applied")))
+    return puts.select("row_key", "version", "cells", (first & (F.col("_held") == 0)).alias("applied"))
 
 
 def apply_guarded_puts(cells: DataFrame, guarded: DataFrame, guard_family: str = "f",

@@ -24,7 +24,7 @@ from ..operators import products as product_ops
 from ..operators import text as text_ops
 from ..schemas import CELL_MUTATIONS_SCHEMA, PAIR_LINES_SCHEMA, PERSON_DOCS_SCHEMA, TEXT_LINES_SCHEMA, USER_ROWS_SCHEMA
 from ..sources import row_log
-from ..sources.cells import read_cells, write_cells
+from ..sources.cells import publish_cells, read_cells, write_cells
 from ..sources.documents import read_documents, write_documents
 from ..sources.text import read_key_values, read_lines, read_lines_with_path, write_key_values, write_lines
 from ..storage import new_path
@@ -98,8 +98,10 @@ def secondary_sort_job(spark: SparkSession, source: str, output: str, quarantine
 
 
 def read_secondary_sort_output(spark: SparkSession, output: str) -> DataFrame:
-    raw = spark.read.schema("value STRING, bucket INT").text(output)
-    return raw.select("bucket", F.expr("CAST(substring(value, 1, instr(value, '\t') - 1) AS INT)").alias("first"),
+    # The bucket is taken from the file's folder, since an output without lines has no folders.
+    raw = spark.read.schema("value STRING").option("recursiveFileLookup", "true").text(output)
+    bucket = F.regexp_extract("_metadata.file_path", r"/bucket=(\d+)/", 1).cast("int")
+    return raw.select(bucket.alias("bucket"), F.expr("CAST(substring(value, 1, instr(value, '\t') - 1) AS INT)").alias("first"),
                       F.expr("substring(value, instr(value, '\t') + 1)").alias("values"))
 
 
@@ -133,11 +135,13 @@ def product_etl_grouped_job(spark: SparkSession, source: str, existing: str, tar
 
     Parse and validate each source row's newest content, keep per product id the
     valid row with the greatest source row key, and upsert its id, name and price
-    cells over the ``existing`` table.  The result goes to ``target``, which must not
-    exist, in row-key order.
+    cells over the ``existing`` table.  The result goes to ``target`` in row-key order.
+
+    The table counts once its marker is written: a rerun after a stop replaces what a
+    killed run left there, and a finished table is never written over.
     """
     valid = _valid_products(spark, source, quarantine)
-    return write_cells(product_ops.load_products(read_cells(spark, existing), valid, version), target)
+    return publish_cells(product_ops.load_products(read_cells(spark, existing), valid, version), target)
 
 
 def product_etl_direct_job(spark: SparkSession, source: str, target: str, quarantine: str,
@@ -218,10 +222,13 @@ def mutation_batches_job(spark: SparkSession, mutations_source: str, cells_sourc
     base, log, steps = read_cells(spark, cells_source), new_path(spark, "changed-rows"), 0
     for batch in sorted(r.batch_id for r in mutations.select("batch_id").distinct().collect()):
         changes = mutations.where(F.col("batch_id") == batch)
-        before = row_log.read_rows(base, log, steps, changes)
+        named = new_path(spark, "named-rows")
+        row_log.read_rows(base, log, steps, changes).write.parquet(named)
+        before = read_cells(spark, named)
         row_log.write_rows(cell_ops.change_rows(before, changes), changes, log, steps)
         if feed:
-            (cell_ops.changed_values(before, row_log.read_rows(base, log, steps + 1, changes))
+            after = read_cells(spark, f"{log}/step={steps}").where(F.col("family").isNotNull())
+            (cell_ops.changed_values(before, after)
              .write.mode("errorifexists").parquet(f"{feed}/batch_id={batch}"))
         steps += 1
         if steps == COMPACT_EVERY:
@@ -230,20 +237,28 @@ def mutation_batches_job(spark: SparkSession, mutations_source: str, cells_sourc
 
 
 def user_scan_export_job(spark: SparkSession, cells_source: str, target: str, start: str | None,
-                         stop: str | None, prefixes: Sequence[str]) -> DataFrame:
-    """Export the newest matching cells of a key range as ``row_key TAB family:qualifier:value``.
+                         stop: str | None, prefixes: Sequence[str]) -> str:
+    """Export the newest matching cells of a key range as text lines.
 
-    Lines of one row key land together, ordered by family and qualifier.  Returns the
-    rendered cells.
+    A line holds row key, family, qualifier and the rendered cell, apart by tabs and
+    escaped.  Lines are in order of the first three, so those of one row stand together,
+    and a row with very many cells spreads over several files.
     """
     found = cell_ops.scan_cells(read_cells(spark, cells_source), start, stop,
                                 [cell_ops.qualifier_prefixes(prefixes)])
-    rendered = found.select(*cell_ops.COORD, F.concat_ws(":", "family", "qualifier",
-                                                        cell_ops.render_value()).alias("text"))
-    (rendered.repartition("row_key").sortWithinPartitions(*cell_ops.COORD)
-     .select(F.concat_ws("\t", "row_key", "text").alias("value"))
+    text = F.concat_ws(":", "family", "qualifier", cell_ops.render_value())
+    fields = [cell_ops.escape_field(field) for field in (*map(F.col, cell_ops.COORD), text)]
+    (found.repartitionByRange(*cell_ops.COORD).sortWithinPartitions(*cell_ops.COORD)
+     .select(F.concat_ws("\t", *fields).alias("value"))
      .write.mode("errorifexists").text(target))
-    return rendered
+    return target
+
+
+def read_scan_export(spark: SparkSession, target: str) -> DataFrame:
+    """(row_key, family, qualifier, text) of an export."""
+    fields = F.split("line", "\t")
+    return read_lines(spark, target).select(*[cell_ops.unescape_field(F.get(fields, i)).alias(name)
+                                              for i, name in enumerate([*cell_ops.COORD, "text"])])
 
 
 def _table(tables_dir: str, name: str) -> str:
@@ -363,9 +378,9 @@ EXPORT_START, EXPORT_STOP, EXPORT_PREFIXES = "row1", "row5", ("id", "name")
 
 
 def run_user_scan_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export of the id and name cells of rows [row1, row5) of user_cells."""
-    return user_scan_export_job(spark, _table(tables_dir, "user_cells"), new_path(spark, "user_export"),
-                                EXPORT_START, EXPORT_STOP, EXPORT_PREFIXES)
+    """Export of the id and name cells of rows [row1, row5) of user_cells; the written lines read back."""
+    return read_scan_export(spark, user_scan_export_job(
+        spark, _table(tables_dir, "user_cells"), new_path(spark, "user_export"), EXPORT_START, EXPORT_STOP, EXPORT_PREFIXES))
 
 
 # Expected results as DuckDB SQL, over views of the input tables.

@@ -8,6 +8,8 @@ that changes a table writes the new table beside the old one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import CELL_SCHEMA
@@ -29,3 +31,21 @@ def write_cells(cells: DataFrame, target: str, partitions: int | None = None) ->
     (ranged.sortWithinPartitions(*key)
            .write.mode("errorifexists").parquet(target))
     return target
+
+
+def publish_cells(cells: DataFrame, target: str) -> str:
+    """Write cells in row-key order and show them at ``target`` only when all are written.
+
+    The table is written beside ``target`` and then renamed, so a killed run leaves
+    nothing there, and the next one starts afresh.  A table that is there already stays,
+    and the call fails.
+    """
+    spark = cells.sparkSession
+    attempt = write_cells(cells, f"{target.rstrip('/')}.attempt-{uuid.uuid4().hex}")
+    source, place = (spark._jvm.org.apache.hadoop.fs.Path(path) for path in (attempt, target))
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(place):
+        raise FileExistsError(target)
+    if not files.rename(source, place):
+        raise OSError(f"cannot rename {attempt} to {target}")
+    return target
