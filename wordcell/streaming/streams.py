@@ -25,7 +25,9 @@ from ..operators import persons as person_ops
 from ..operators import products as product_ops
 from ..operators import text as text_ops
 from ..schemas import CELL_MUTATIONS_SCHEMA, CELL_SCHEMA, PAIR_LINES_SCHEMA, PERSON_DOCS_SCHEMA, TEXT_LINES_SCHEMA
+from ..sources import row_log
 from ..sources.cells import read_cells
+from ..storage import new_path
 
 
 def read_arrivals(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -65,14 +67,16 @@ def _snapshot_dir(table: str, through: int) -> str:
     return f"{table.rstrip('/')}-snapshots/through={through}"
 
 
-def _history(spark: SparkSession, table: str, schema: str, batch_id: int, every: int) -> DataFrame:
-    """Change rows visible at ``batch_id``: the last snapshot before it plus the batches after it.
+def _last_snapshot(spark: SparkSession, table: str, before: int | None = None) -> int:
+    """The last batch of the newest complete snapshot, of those older than batch ``before``; -1 if there is none."""
+    done = _committed_ids(spark, f"{table.rstrip('/')}-snapshots", "through=")
+    return max((i for i in done if before is None or i < before), default=-1)
 
-    Snapshots are written after batches ``every - 1``, ``2 * every - 1``, …, so a batch
-    reads at most one snapshot and fewer than ``every`` batch folders.
-    """
+
+def _history(spark: SparkSession, table: str, schema: str, batch_id: int) -> DataFrame:
+    """Change rows visible at ``batch_id``: the last snapshot before it plus the batches after it."""
     log = _read_changes(spark, table, schema)
-    last = (batch_id // every) * every - 1
+    last = _last_snapshot(spark, table, batch_id)
     if last < 0:
         return log.where(F.col("batch_id") <= batch_id)
     snapshot = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(_snapshot_dir(table, last))
@@ -84,7 +88,7 @@ def _snapshot_if_due(spark: SparkSession, table: str, schema: str, keys: list[st
     """After every ``every`` batches, write the newest row per key (with its batch id) as a snapshot."""
     if (batch_id + 1) % every:
         return
-    newest = _history(spark, table, schema, batch_id, every).groupBy(*keys).agg(
+    newest = _history(spark, table, schema, batch_id).groupBy(*keys).agg(
         F.max(F.struct("batch_id", *fields)).alias("_l"))
     (newest.select(*keys, *[F.col(f"_l.{f}").alias(f) for f in fields], "_l.batch_id")
      .write.mode("overwrite").parquet(_snapshot_dir(table, batch_id)))
@@ -108,9 +112,8 @@ def _committed_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
 def _resolve(spark: SparkSession, table: str, schema: str, keys: list[str], fields: list[str]) -> DataFrame:
     """Newest fields per key: the last committed snapshot plus every batch after it."""
     log = _read_changes(spark, table, schema)
-    done = _committed_ids(spark, f"{table.rstrip('/')}-snapshots", "through=")
-    if done:
-        last = max(done)
+    last = _last_snapshot(spark, table)
+    if last >= 0:
         snapshot = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(_snapshot_dir(table, last))
         log = snapshot.unionByName(log.where(F.col("batch_id") > last))
     return _latest(log, keys, fields)
@@ -181,14 +184,11 @@ def read_inverted_index(spark: SparkSession, table: str) -> DataFrame:
 _AGE_COUNTS = "age INT, count BIGINT"
 
 
-def _age_totals(spark: SparkSession, counts_table: str, batch_id: int | None, every: int) -> DataFrame:
+def _age_totals(spark: SparkSession, counts_table: str, batch_id: int | None = None) -> DataFrame:
     """Per-age totals through ``batch_id`` (all batches when None): last snapshot plus later deltas."""
     deltas = _read_changes(spark, counts_table, _AGE_COUNTS)
-    if batch_id is None:
-        done = _committed_ids(spark, f"{counts_table.rstrip('/')}-snapshots", "through=")
-        last = max(done) if done else -1
-    else:
-        last = (batch_id // every) * every - 1
+    last = _last_snapshot(spark, counts_table, batch_id)
+    if batch_id is not None:
         deltas = deltas.where(F.col("batch_id") <= batch_id)
     if last >= 0:
         snapshot = spark.read.schema(f"{_AGE_COUNTS}, batch_id BIGINT").parquet(_snapshot_dir(counts_table, last))
@@ -213,7 +213,7 @@ def start_age_histogram(spark: SparkSession, source: str, counts_table: str, qua
                      counts_table, batch_id)
         classified.unpersist()
         if (batch_id + 1) % snapshot_every == 0:
-            (_age_totals(spark, counts_table, batch_id, snapshot_every).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            (_age_totals(spark, counts_table, batch_id).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").parquet(_snapshot_dir(counts_table, batch_id)))
 
     return _start(docs, handle, checkpoint, "append", available_now)
@@ -221,7 +221,7 @@ def start_age_histogram(spark: SparkSession, source: str, counts_table: str, qua
 
 def read_age_histogram(spark: SparkSession, counts_table: str) -> DataFrame:
     """(age, count): the last snapshot's totals plus the batch counts after it."""
-    return _age_totals(spark, counts_table, None, 1)
+    return _age_totals(spark, counts_table)
 
 
 # ---- pair lines --------------------------------------------------------------------
@@ -275,7 +275,7 @@ def start_product_load(spark: SparkSession, source: str, status_table: str, winn
     def handle(batch: DataFrame, batch_id: int) -> None:
         status = product_ops.classify_products(batch).select("source_row_key", *fields)
         _write_batch(status, status_table, batch_id)
-        history = _history(spark, status_table, _STATUS, batch_id, snapshot_every)
+        history = _history(spark, status_table, _STATUS, batch_id)
         touched = history.where(F.col("batch_id") == batch_id).select("source_row_key")
         earlier = _latest(history.where(F.col("batch_id") < batch_id).join(touched, "source_row_key", "left_semi"),
                           ["source_row_key"], ["id"])
@@ -305,30 +305,30 @@ def read_product_rejects(spark: SparkSession, status_table: str) -> DataFrame:
 
 # ---- cell mutations ----------------------------------------------------------------
 
-def start_cell_mutations(spark: SparkSession, source: str, initial: str, versions: str, checkpoint: str,
+def start_cell_mutations(spark: SparkSession, source: str, initial: str, log: str, checkpoint: str,
                          files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
-    """Apply each arriving batch of mutations to the table the previous batch produced.
+    """Apply arriving mutations to the table at ``initial``, of which only changed rows are written.
 
-    Batch n reads version n-1 (or ``initial``) and writes version n to
-    ``versions/batch_id=n``; a replayed batch rewrites the same version.
+    A micro-batch applies what it holds in order of ``batch_id``, so it does not matter
+    how many batches arrive together; all rows of one batch must.  Its result is a step of
+    the log of changed rows, which a replay replaces.
     """
     mutations = read_arrivals(spark, source, CELL_MUTATIONS_SCHEMA, files_per_batch)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = initial if batch_id == 0 else _batch_dir(versions, batch_id - 1)
-        changes = batch.persist()
-        state = cell_ops.apply_mutations(read_cells(spark, previous), changes, cells_are_latest=batch_id > 0)
-        state.write.mode("overwrite").parquet(_batch_dir(versions, batch_id))
-        changes.unpersist()
+    def handle(arrived: DataFrame, step: int) -> None:
+        arrived = arrived.persist()
+        state = row_log.read_rows(read_cells(spark, initial), log, step, arrived)
+        for (batch,) in sorted(arrived.select("batch_id").distinct().collect()):
+            staged = new_path(spark, "named-rows")
+            state.write.parquet(staged)
+            state = cell_ops.change_rows(read_cells(spark, staged), arrived.where(F.col("batch_id") == batch))
+        row_log.write_rows(state, arrived, log, step)
+        arrived.unpersist()
 
     return _start(mutations, handle, checkpoint, "append", available_now)
 
 
-def read_cell_version(spark: SparkSession, versions: str, batch_id: int) -> DataFrame:
-    return read_cells(spark, _batch_dir(versions, batch_id))
-
-
-def latest_version_id(spark: SparkSession, versions: str) -> int | None:
-    """The greatest batch id with a committed version, from a listing of ``versions``."""
-    ids = _committed_ids(spark, versions, "batch_id=")
-    return max(ids) if ids else None
+def read_mutated_cells(spark: SparkSession, initial: str, log: str) -> DataFrame:
+    """The newest cells of the table at ``initial`` after all finished steps of the log."""
+    steps = max(_committed_ids(spark, log, "step="), default=-1) + 1
+    return row_log.read_rows(read_cells(spark, initial), log, steps)
