@@ -10,6 +10,7 @@ whole corpus follows.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
@@ -18,10 +19,12 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .tables import new_path, read_documents
+from .vocabularies import byte_letters
 from .words import blocks
 
 _NO_KEY = -(1 << 63)
@@ -34,7 +37,8 @@ class Encoder:
     """Encodes white-space separated words one at a time, remembering those seen before.
 
     Right for tokenizers that drop white space and never join across it; far faster than
-    encoding whole texts, since most words repeat.
+    encoding whole texts, since most words repeat.  New words in Latin script are cut into
+    pieces as the tokenizer's file says, and these are remembered too.
     """
 
     def __init__(self, path: str, dtype: str):
@@ -42,18 +46,50 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.dtype, self.known = Tokenizer.from_file(path), dtype, {}
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        self.special = [token["content"].encode() for token in spec["added_tokens"]]
+        steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
+        normal = [step["type"] for step in (spec.get("normalizer") or {}).get("normalizers", [])]
+        known = [step["type"] for step in steps] == ["Split", "ByteLevel"] and normal == ["NFC", "Replace", "Lowercase"]
+        self.cut = regex.compile(steps[0]["pattern"]["Regex"]) if known else None
+        self.pieces = _Pieces(self.tokenizer.model, self.tokenizer.get_vocab_size(), dtype)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, as little-endian integers."""
         split = [text.split() for text in texts]  # of bytes: at ASCII white space only
         if len(self.known) > _CACHED_WORDS:
             self.known = {}
+            self.pieces.clear()
         new = list(set().union(*split) - self.known.keys())
-        codes = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(c.ids, self.dtype).tobytes()) for w, c in zip(new, codes))
+        # Letters up to U+024F change case one by one and have a single form.
+        cut, piece, others = self.cut, self.pieces.__getitem__, []
+        if cut is None or any(token in text for token in self.special for text in texts):
+            new, others = [], [(word, word.decode("utf-8", "replace")) for word in new]
+        for word in new:
+            text = word.decode("utf-8", "replace")
+            if text.isprintable() and (text.isascii() or max(text) < "\u0250"):
+                self.known[word] = b"".join(map(piece, cut.findall(text.lower())))
+            else:
+                others.append((word, text))
+        codes = self.tokenizer.encode_batch_fast([text for _, text in others], add_special_tokens=False)
+        self.known.update((word, np.array(c.ids, self.dtype).tobytes()) for (word, _), c in zip(others, codes))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+class _Pieces(dict):
+    """The ids of pieces that the tokenizer never cuts before merging, found when first asked for."""
+
+    def __init__(self, model, model_size: int, dtype: str):
+        self.model, self.letters = model, {byte: letter for letter, byte in byte_letters().items()}
+        self.codes = [np.array(i, dtype).tobytes() for i in range(model_size)]
+
+    def __missing__(self, piece: str) -> bytes:
+        own = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+        self[piece] = ids = b"".join([self.codes[token.id] for token in self.model.tokenize(own)])
+        return ids
+
+
 def _encoder(path: str, dtype: str) -> Encoder:
     """The encoder of this worker process; later tasks find its words again."""
     if (path, dtype) not in _encoders:
