@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from wordcell.operators import cells as cell_ops
 from wordcell.operators import prices, search
 from wordcell.operators import text as ops
-from wordcell.plans import jobs, text
+from wordcell.plans import jobs, products, text
 from wordcell.storage import new_path
 from helpers import assert_same, duck
 
@@ -140,3 +141,30 @@ def test_profile_lines(spark, sf001):
         fields = [f"{name}:{row[name]}" for name in ("id", "name", "age", "phone", "email") if row[name] is not None]
         assert got.pop(row.row_key) == "\t".join([*fields, f"row:{row.row_key}"])
     assert not got
+
+
+def test_prices_are_read_as_numbers(spark):
+    texts = {"1,299": "1299.00", " 9": "9.00", "12.5": "12.50", "0": "0.00", "1" * 16 + ".99": "1" * 16 + ".99", "1" * 17: None, "1,29": None,
+             "1.": None, ".5": None, "": None, "-1": None, "１": None, "1,234,567.89 ": "1234567.89", "12,345": "12345.00", "1234,567": None,
+             "9\n": None, "1.234": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.n for r in rows.select("t", prices.price_number(rows["t"]).cast("string").alias("n")).collect()}
+    assert got == texts
+
+
+def test_price_comparison_matches_python(spark, sf001, odd):
+    for folder in (sf001, odd):
+        cells = duckdb.sql(f"SELECT row_key, qualifier, arg_max(value, version) FROM '{folder}/product_cells.parquet' "
+                           "WHERE family = 'f' GROUP BY row_key, qualifier").fetchall()
+        sources = {row_key: value.decode() for row_key, qualifier, value in cells if qualifier == "src"}
+        offers, unread = defaultdict(list), set()
+        for row in products.extract_products_json(spark, folder).collect():
+            if re.fullmatch(r" *([0-9]+|[0-9]{1,3}(,[0-9]{3})+)([.][0-9]{1,2})? *", row.price):
+                offers[row.id].append((Decimal(row.price.replace(",", "").strip()), row.source_row_key))
+            else:
+                unread.add((row.source_row_key, row.price))
+        want = {key: (len(own), min(own)[0], max(own)[0], min(own)[1], sources.get(min(own)[1])) for key, own in offers.items()}
+        assert {r.id: tuple(r)[1:] for r in jobs.run_price_comparison_job(spark, folder).collect()} == want
+        quarantine = new_path(spark, "unread")
+        jobs.price_comparison_job(spark, f"{folder}/product_cells.parquet", new_path(spark, "compared"), quarantine)
+        assert {tuple(r) for r in spark.read.parquet(quarantine).collect()} == unread and unread

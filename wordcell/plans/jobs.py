@@ -170,6 +170,22 @@ def price_history_job(spark: SparkSession, source: str, target: str, quarantine:
     return target
 
 
+def price_comparison_job(spark: SparkSession, source: str, target: str, quarantine: str) -> str:
+    """Write the range of current prices of each product and where it is cheapest.
+
+    Offers whose price cannot be read go to ``quarantine`` with row key and price text.
+    """
+    cells = read_cells(spark, source)
+    valid = product_ops.classify_products_json(product_ops.select_content(cells)).where(F.col("reason").isNull())
+    amount = price_ops.price_number(F.col("price"))
+    priced = valid.withColumn("amount", amount).withColumn("reason", F.when(F.col("amount").isNull(), "bad_price"))
+    stage = stage_classified(spark, priced, ["source_row_key", "id", "price", "amount"], "offers-classified")
+    schema = "source_row_key STRING, id STRING, price STRING, amount DECIMAL(18,2)"
+    _staged(spark, stage, schema, True).select("source_row_key", "price").write.mode("errorifexists").parquet(quarantine)
+    price_ops.compare_prices(_staged(spark, stage, schema, False), cells).write.mode("errorifexists").parquet(target)
+    return target
+
+
 def contact_index_job(spark: SparkSession, cells_source: str, target: str, qualifiers: Sequence[str] = ("phone", "email")) -> str:
     """Write a table that finds users by phone or e-mail, ordered by what is looked up."""
     (cell_ops.value_index(read_cells(spark, cells_source), qualifiers).orderBy("qualifier", "value")
@@ -330,6 +346,14 @@ def run_price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("id STRING, valid_from BIGINT, valid_to BIGINT, price STRING").parquet(target)
 
 
+def run_price_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price comparison over product_cells, read back."""
+    target = price_comparison_job(spark, _table(tables_dir, "product_cells"), new_path(spark, "price_comparison"),
+                                  new_path(spark, "unread_prices"))
+    return spark.read.schema("id STRING, offers BIGINT, lowest_price DECIMAL(18,2), highest_price DECIMAL(18,2), "
+                             "best_row_key STRING, best_source STRING").parquet(target)
+
+
 def run_contact_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contact index of user_cells, read back."""
     target = contact_index_job(spark, _table(tables_dir, "user_cells"), new_path(spark, "contact_index"))
