@@ -122,7 +122,7 @@ def test_languages_of_unseen_texts(spark, texts):
     unseen = [(i, " ".join(words(rng, 40, lang)), lang, None) for i in range(40) for lang in ["ab"[i % 2] * 2]]
     found = {r["doc_id"]: r["lang"] for r in language.identify_languages(table(spark, unseen), fitted).collect()}
     assert sum(found[i] == lang for i, _, lang, _ in unseen) >= 39
-    odd = language.identify_languages(table(spark, [(1, None, None, None), (2, "12 !", None, None)]), fitted).collect()
+    odd = language.identify_languages(table(spark, [(1, None, None, None), (2, "12 !", None, None), (3, "½ ²", None, None)]), fitted).collect()
     assert {(r["lang"], r["score"]) for r in odd} == {("und", 0.0)}
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -26,14 +27,16 @@ _OTHER = re.compile(r"[\W\d_]+")
 
 
 def _letters(text: str) -> bytes:
-    return _OTHER.sub(" ", text.lower()).strip().encode("utf-8", "replace")
+    """The words of a text in lower case; nothing if it has no letter, only signs such as ½."""
+    found = _OTHER.sub(" ", text.lower()).strip()
+    return found.encode("utf-8", "replace") if any(map(str.isalpha, found)) else b""
 
 
 def fit_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """A raw-content dictionary of each language in (text, lang), the most frequent language first.
 
     Reads about SAMPLED_TEXTS texts of each language, chosen by a hash, so what reaches
-    the driver is bounded.  Rows without text or language are ignored.
+    the driver is bounded.  Each of them gives the dictionary an equal share.  Rows without text or language are ignored.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
     counts = rows.groupBy("lang").count().collect()
@@ -45,7 +48,9 @@ def fit_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     for lang, text in sample.collect():
         texts[lang].add(_letters(text))
     ordered = sorted(counts, key=lambda row: (-row["count"], row["lang"]))
-    return {row["lang"]: b" ".join(sorted(texts[row["lang"]]))[:_DICTIONARY_BYTES] for row in ordered}
+    shares = {lang: _DICTIONARY_BYTES // len(own) for lang, own in texts.items()}
+    return {row["lang"]: b" ".join(text[: shares[row["lang"]]] for text in sorted(texts[row["lang"]], key=zlib.crc32))
+            for row in ordered if row["lang"] in shares}
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], key: str = "doc_id") -> DataFrame:
