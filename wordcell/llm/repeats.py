@@ -1,10 +1,13 @@
 """Remove long byte strings that occur more than once in a corpus.
 
-Every window of REPEAT_BYTES bytes names one anchor, the smallest hash among the shorter
-strings inside it, so equal windows name equal anchors.  Consecutive windows with one
-anchor form a run.  A run whose text occurs twice is repeated as a whole; only runs that
-share an anchor but differ are compared window by window.  Most of a corpus is thus
-settled by one row for about a hundred bytes, and no group of copies meets in one task.
+Every window of REPEAT_BYTES bytes names one anchor, the first of the shorter strings inside
+it with the smallest hash, so equal windows name equal anchors at equal distances.
+Consecutive windows with one anchor form a run.  An anchor that occurs once settles its run
+at once; a run whose text occurs twice is repeated as a whole; only runs that share an anchor
+but differ are compared window by window.  Most of a corpus is thus settled by one row for
+about a hundred bytes, and no group of copies meets in one task.
+
+Strings count as equal when the 64-bit hashes of both their anchors and their texts are.
 """
 
 from __future__ import annotations
@@ -16,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_documents, staged
+from .tables import delete_table, new_path, read_documents, staged, written
 from .words import Block, blocks, mix, powers_to
 
 REPEAT_BYTES = 400
 _ANCHOR_BYTES = 200
 _PLACES = REPEAT_BYTES - _ANCHOR_BYTES + 1
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-_RUN = "doc long, at long, windows long, anchor long, run long, own boolean"
+_RUN = "doc long, at long, windows long, anchor long, run long"
 
 
 class _Hashes:
@@ -50,42 +53,53 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(block: Block) -> tuple[np.ndarray, ...]:
-    """(row, first window, windows, anchor, hash of the text, whether the anchor recurs inside) of each run."""
+    """(row, first window, windows, anchor, hash of the text) of each run."""
     n = len(block.data) - REPEAT_BYTES + 1
     if n <= 0:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     hashes = _Hashes(block.data)
     at = np.arange(len(block.data) - _ANCHOR_BYTES + 1)
     short = hashes.of(at, at + _ANCHOR_BYTES)
     anchors = _smallest(short, _PLACES)
     inside = np.arange(n) + REPEAT_BYTES <= np.repeat(block.offsets[1:], np.diff(block.offsets))[:n]
-    change = np.append(True, (anchors[1:] != anchors[:-1]) | ~inside[:-1])
+    # A run ends where a smaller hash comes in, or where its anchor was the first string of the last window.
+    change = np.append(True, (anchors[1:] != anchors[:-1]) | (short[: n - 1] == anchors[:-1]) | ~inside[:-1])
     first = np.flatnonzero(inside & change)
     last = np.flatnonzero(inside & np.append(change[1:] | ~inside[1:], True))
-    own = [np.count_nonzero(short[a : b + _PLACES] == anchors[a]) > 1 for a, b in zip(first.tolist(), last.tolist())]
     rows = np.searchsorted(block.offsets, first, "right") - 1
-    return rows, first - block.offsets[rows], last - first + 1, anchors[first], hashes.of(first, last + REPEAT_BYTES), np.array(own, bool)
+    return rows, first - block.offsets[rows], last - first + 1, anchors[first], hashes.of(first, last + REPEAT_BYTES)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        row, at, windows, anchor, run, own = _runs(block)
+        row, at, windows, anchor, run = _runs(block)
         yield pa.RecordBatch.from_arrays(
             [block.rows.column("doc").take(pa.array(row)), pa.array(at), pa.array(windows), pa.array(anchor.view(np.int64)),
-             pa.array(run.view(np.int64)), pa.array(own)], ["doc", "at", "windows", "anchor", "run", "own"])
+             pa.array(run.view(np.int64))], ["doc", "at", "windows", "anchor", "run"])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of the runs listed with each document."""
+    for block in blocks(batches):
+        found = [(own["anchor"], own["run"], own["copies"], block.data[start + own["at"] :][: own["windows"] + REPEAT_BYTES - 1].tobytes())
+                 for start, runs in zip(block.offsets.tolist(), block.rows.column("runs").to_pylist()) for own in runs]
+        anchor, run, copies, text = zip(*found) if found else ((), (), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(anchor, pa.int64()), pa.array(run, pa.int64()), pa.array(copies, pa.int64()), pa.array(text, pa.binary())],
+            ["anchor", "run", "copies", "text"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window of the runs listed with each text."""
+    """Every window of each piece."""
     for block in blocks(batches):
-        hashes = _Hashes(block.data)
-        for start, runs in zip(block.offsets.tolist(), block.rows.column("runs").to_pylist()):
-            for own in runs:
-                places = np.arange(own["windows"])
-                at = start + own["at"] + places
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.of(at, at + REPEAT_BYTES).view(np.int64)), pa.array(np.full(len(at), own["run"])),
-                     pa.array(places), pa.array(np.full(len(at), own["copies"] > 1))], ["window", "run", "place", "known"])
+        windows = np.diff(block.offsets) - REPEAT_BYTES + 1
+        row = np.repeat(np.arange(len(windows)), windows)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+        at = block.offsets[row] + place
+        own = pa.array(row)
+        yield pa.RecordBatch.from_arrays(
+            [*(block.rows.column(name).take(own) for name in ("anchor", "run", "copies")), pa.array(place),
+             pa.array(_Hashes(block.data).of(at, at + REPEAT_BYTES).view(np.int64))], ["anchor", "run", "copies", "place", "window"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,25 +132,30 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     # Rows with one doc_id and text have equal runs, so they can share a key.
     docs = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", "text")
-    runs = staged(docs.select("doc", "text").mapInArrow(_cut, _RUN), "runs")
-    kinds = runs.groupBy("anchor", "run").agg(
-        F.count("*").alias("copies"), F.max("own").alias("own"), F.min(F.struct("doc", "at", "windows")).alias("one"))
-    shared = kinds.groupBy(F.col("anchor").alias("_anchor")).agg(F.count("*").alias("kinds"))
-    kinds = staged(kinds.join(shared, F.col("anchor") == F.col("_anchor")).where("kinds > 1 or copies > 1 or own")
-                   .select("run", "copies", "one", (F.col("own") | (F.col("kinds") > 1)).alias("compare")), "kinds")
-
-    compared = kinds.where("compare").groupBy(F.col("one.doc").alias("_doc")).agg(
-        F.collect_list(F.struct("one.at", "one.windows", "run", "copies")).alias("runs"))
-    windows = staged(docs.join(compared, F.col("doc") == F.col("_doc")).select("text", "runs").mapInArrow(
-        _windows, "window long, run long, place long, known boolean"), "windows")
-    place = F.struct("run", "place")
-    repeated = windows.groupBy(F.col("window").alias("_window")).agg(
-        F.min(place).alias("low"), F.max(place).alias("high"), F.max("known").alias("known")).where("known or low <> high")
-    places = (windows.where("not known").join(repeated.select("_window"), F.col("window") == F.col("_window"), "left_semi")
-              .groupBy("run").agg(F.collect_set("place").alias("places")))
-    found = kinds.where("copies > 1").select("run", F.lit(None).cast("array<long>").alias("places")).union(places)
-    covers = runs.join(found, "run").groupBy(F.col("doc").alias("_doc")).agg(
-        F.collect_set(F.struct("at", "windows", "places")).alias("runs"))
+    path = new_path(docs.sparkSession, "runs")
+    runs = written(docs.select("doc", "text").mapInArrow(_cut, _RUN), path)
+    anchors = (runs.groupBy(F.col("anchor").alias("_anchor")).agg(F.count("*").alias("found"), F.min("run").alias("low"), F.max("run").alias("high"))
+               .where("found > 1").select("_anchor", F.expr("low <> high").alias("compare")))
+    shared = staged(runs.join(anchors, F.col("anchor") == F.col("_anchor")).drop("_anchor"), "shared_runs")
+    delete_table(docs.sparkSession, path)
+
+    # One occurrence of each text stands for all; its windows differ from each other, as their anchor lies elsewhere in each.
+    kinds = shared.where("compare").groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "at", "windows")).alias("one"))
+    listed = kinds.groupBy(F.col("one.doc").alias("_doc")).agg(
+        F.collect_list(F.struct("one.at", "one.windows", "anchor", "run", "copies")).alias("runs"))
+    pieces = staged(docs.join(listed, F.col("doc") == F.col("_doc")).select("text", "runs").mapInArrow(
+        _pieces, "anchor long, run long, copies long, text binary"), "pieces")
+    windows = pieces.mapInArrow(_windows, "anchor long, run long, copies long, place long, window long")
+    repeated = (windows.groupBy(F.col("anchor").alias("_anchor"), F.col("window").alias("_window")).agg(F.sum("copies").alias("found"))
+                .where("found > 1"))
+    places = (windows.where("copies = 1")
+              .join(repeated, (F.col("anchor") == F.col("_anchor")) & (F.col("window") == F.col("_window")), "left_semi")
+              .groupBy("anchor", "run").agg(F.collect_set("place").alias("places")))
+    whole = F.lit(None).cast("array<long>").alias("places")
+    found = staged(pieces.where("copies > 1").select("anchor", "run", whole).union(places), "repeated_runs")
+    covers = (shared.where("not compare").select("doc", "at", "windows", whole)
+              .union(shared.where("compare").join(found, ["anchor", "run"]).select("doc", "at", "windows", "places"))
+              .groupBy(F.col("doc").alias("_doc")).agg(F.collect_set(F.struct("at", "windows", "places")).alias("runs")))
     return docs.join(covers, F.col("doc") == F.col("_doc"), "left").select("doc_id", "text", "runs").mapInArrow(
         _remove, "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
 

@@ -7,16 +7,25 @@ from pyspark.sql import functions as F
 
 from wordcell.storage import new_path, read_table
 
-__all__ = ["block_pairs", "components", "new_path", "read_table", "running_total", "staged", "unit"]
+__all__ = ["block_pairs", "components", "delete_table", "new_path", "read_table", "running_total", "staged", "unit", "written"]
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back, so later steps survive lost executors."""
-    path = new_path(df.sparkSession, name)
+    return written(df, new_path(df.sparkSession, name))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def delete_table(spark: SparkSession, path: str) -> None:
+    """Delete a table that this run wrote to a path of ``new_path`` and that nothing reads any more."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def unit(bits: Column) -> Column:
     """A 64-bit hash as a number between 0 and 1, both excluded."""
     return (F.shiftrightunsigned(bits, 11) + F.lit(0.5)) / F.lit(float(1 << 53))
