@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -228,6 +229,22 @@ def test_main_text_inside_wrappers_and_open_heads(spark):
     assert main_texts(spark, pages) == [story.strip()] * len(pages)
 
 
+def test_main_text_keeps_sections_named_like_page_furniture(spark):
+    body = ("<article><header><h1>Title</h1><p>By somebody</p></header><h2 id='social-impact'>Impact</h2><p class='share-price'>It rose.</p>"
+            "<h2 class='section-header'>More</h2><section id='related-work'><p>Others did the same before.</p></section>"
+            "<p class=ad>Buy</p><div class='ad-slot'>Buy more</div></article>")
+    assert main_texts(spark, [f"<body>{body}"]) == ["Title\n\nImpact\n\nIt rose.\n\nMore\n\nOthers did the same before."]
+
+
+def test_main_text_of_deeply_nested_pages():
+    started = time.process_time()
+    # Of nested adverts, those with at most half of the text go.
+    for tag, kept in ("div", 9_000), ("b", 10_000), ("div class=ad", 4_500):
+        page = html_text._Page(f"<{tag}>text</i>" * 10_000)
+        assert html_text.main_text(page, None).count("text") == kept
+    assert time.process_time() - started < 10
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     nothing = spark.createDataFrame([], "doc_id long, quality int, toxic int")

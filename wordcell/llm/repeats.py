@@ -134,8 +134,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", "text")
     path = new_path(docs.sparkSession, "runs")
     runs = written(docs.select("doc", "text").mapInArrow(_cut, _RUN), path)
-    anchors = (runs.groupBy(F.col("anchor").alias("_anchor")).agg(F.count("*").alias("found"), F.min("run").alias("low"), F.max("run").alias("high"))
-               .where("found > 1").select("_anchor", F.expr("low <> high").alias("compare")))
+    # Written, so that the join can split the runs of an anchor that occurs very often.
+    anchors = staged(runs.groupBy(F.col("anchor").alias("_anchor")).agg(F.count("*").alias("found"), F.min("run").alias("low"), F.max("run").alias("high"))
+               .where("found > 1").select("_anchor", F.expr("low <> high").alias("compare")), "anchors")
     shared = staged(runs.join(anchors, F.col("anchor") == F.col("_anchor")).drop("_anchor"), "shared_runs")
     delete_table(docs.sparkSession, path)
 
