@@ -29,14 +29,19 @@ def _key():
     return F.xxhash64("doc_id", "text")
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select(F.col("doc_id").alias("_rejected")), _key() == F.col("_rejected"), "left_anti")
+def _rows(docs: DataFrame) -> DataFrame:
+    """(row, key): each document as one value, so that its columns may have any names."""
+    return docs.select(F.struct("*").alias("row"), _key().alias("key"))
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    return rows.join(rejected.select(F.col("doc_id").alias("key")), "key", "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents whose toxicity is below the threshold; NULL and empty texts stay."""
     scores = score_toxicity(_keyed(docs), fit_tables(spark, sf_dir))
-    return _without(docs, scores.where(F.col("score") >= THRESHOLD))
+    return _without(_rows(docs), scores.where(F.col("score") >= THRESHOLD)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,16 +51,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     keyed = _keyed(docs)
     groups = similar_groups(keyed)
-    kept = _without(docs, groups.where("doc_id <> component_id"))
-    repeated = keyed.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated"))
-    single = kept.join(repeated, _key() == F.col("_repeated"), "left_anti")
-    several = kept.join(repeated, _key() == F.col("_repeated"), "left_semi").withColumn("_key", _key())
-    return single.union(several.dropDuplicates(["_key"]).drop("_key"))
+    kept = _without(_rows(docs), groups.where("doc_id <> component_id"))
+    repeated = keyed.groupBy(F.col("doc_id").alias("key")).count().where("count > 1").select("key")
+    single, several = kept.join(repeated, "key", "left_anti"), kept.join(repeated, "key", "left_semi")
+    return single.union(several.dropDuplicates(["key"])).select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no passage of the benchmark table."""
-    return _without(docs, find_passages(_keyed(docs), read_table(spark, sf_dir, "benchmark")))
+    return _without(_rows(docs), find_passages(_keyed(docs), read_table(spark, sf_dir, "benchmark"))).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +69,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     quality = docs.select("doc_id", _key().alias("_key")).join(read_table(spark, sf_dir, "labels").select("doc_id", "quality"), "doc_id")
     mixed = mix_sources(_keyed(docs), quality.select(F.col("_key").alias("doc_id"), "quality"))
-    times = mixed.where("taken > 0").groupBy(F.col("doc_id").alias("_taken")).agg(
-        F.max((F.col("taken") / F.col("size")).cast("int")).alias("_times"))
-    return docs.join(times, _key() == F.col("_taken")).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    times = mixed.where("taken > 0").groupBy(F.col("doc_id").alias("key")).agg(
+        F.max((F.col("taken") / F.col("size")).cast("int")).alias("times"))
+    return _rows(docs).join(times, "key").select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
