@@ -101,6 +101,12 @@ def test_linked_vectors_match_brute_force(spark):
     assert all(found[i]["component_id"] == 1 for i in range(500, 560))
 
 
+def test_vectors_of_several_lengths(spark):
+    rows = [(i, [float(i % 3 == k) for k in range(3 + i % 2)]) for i in range(12)]
+    found = vector_index.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert by_key(map(tuple, found)) == by_key((i, 1, i % 6) for i in range(12))
+
+
 def test_token_files_round_trip(spark, texts):
     from tokenizers import Tokenizer
 
@@ -258,11 +264,13 @@ def test_empty_tables(spark):
 
 
 def test_pipeline_stages(spark, texts, tiny):
-    docs = table(spark, texts)
+    # Columns named like those that the stages use themselves.
+    docs = table(spark, texts).selectExpr("*", "concat('k', doc_id) as key", "1 as row", "'t' as times", "'x' as _copy", "'y' as _rejected")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, tiny)
         assert kept.columns == docs.columns, name
         docs = spark.createDataFrame(kept.collect(), docs.schema)
+        assert docs.where("row <> 1 or times <> 't' or _copy <> 'x' or _rejected <> 'y' or key <> concat('k', doc_id)").isEmpty()
         ids = [r["doc_id"] for r in docs.collect()]
         if name == "near_duplicates":
             assert len(set(ids) & {*range(60, 70), 71, 72}) == 1 and ids.count(5) == 1

@@ -135,19 +135,24 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
 
     Vectors with a cosine of LEAST_COSINE or more, in double precision, link; ``n_links``
     counts those found and ``component_id`` is the smallest vec_id reachable over links,
-    the vector included.  Vectors that are NULL, empty, zero, of another length than most, or hold NULL
-    or non-finite components link with nothing.  Repeated rows count as vectors of their own.
+    the vector included.  Vectors of different lengths never link; each length has an index of its
+    own.  Vectors that are NULL, empty, zero, or hold NULL or non-finite components link with
+    nothing.  Repeated rows count as vectors of their own.
     """
-    spark = vectors.sparkSession
     ok = (F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
           & F.exists("embedding", lambda x: x != 0))
-    rows = vectors.select("vec_id", "embedding", F.when(ok, F.xxhash64("embedding")).alias("node"))
-    lengths = rows.where("node is not null").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
-    if lengths is None:
-        return vectors.select("vec_id", *alone)
-    rows = rows.withColumn("node", F.when(F.size("embedding") == lengths["n"], F.col("node")))
-    nodes = staged(rows.where("node is not null").groupBy("node").agg(
+    sized = vectors.select("vec_id", "embedding", F.when(ok, F.size("embedding")).alias("length"))
+    found = sized.where("length is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    for row in sized.where("length is not null").select("length").distinct().orderBy("length").collect():
+        found = found.union(_link_equal_lengths(sized.where(F.col("length") == row["length"])))
+    return found
+
+
+def _link_equal_lengths(vectors: DataFrame) -> DataFrame:
+    """What ``link_vectors`` returns, for vectors of one length that can link."""
+    spark = vectors.sparkSession
+    rows = vectors.select("vec_id", "embedding", F.xxhash64("embedding").alias("node"))
+    nodes = staged(rows.groupBy("node").agg(
         F.first("embedding").alias("embedding"), F.count("*").alias("copies")), "vectors")
     total = nodes.count()
     sample = nodes.where(unit(F.xxhash64(F.lit("sample"), "node")) <= min(1.0, FITTED_VECTORS / total)).orderBy("node")
@@ -225,11 +230,9 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     known = nodes.select(F.col("node").alias("_node"), "copies").join(counts, F.col("_node") == F.col("_a"), "left").join(
         roots, F.col("_node") == F.col("_n"), "left").select(
         "_node", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("root", "_node").alias("root"))
-    named = staged(rows.select("vec_id", "node").join(known, F.col("node") == F.col("_node"), "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "root"), "named")
-    smallest = named.where("root is not null").groupBy(F.col("root").alias("_root")).agg(F.min("vec_id").alias("component_id"))
-    return named.join(smallest, F.col("root") == F.col("_root"), "left").select(
-        "vec_id", "n_links", F.when(F.col("root").isNull(), F.col("vec_id")).otherwise(F.col("component_id")).alias("component_id"))
+    named = staged(rows.select("vec_id", "node").join(known, F.col("node") == F.col("_node")).select("vec_id", "n_links", "root"), "named")
+    smallest = named.groupBy(F.col("root").alias("_root")).agg(F.min("vec_id").alias("component_id"))
+    return named.join(smallest, F.col("root") == F.col("_root")).select("vec_id", "n_links", "component_id")
 
 
 def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
