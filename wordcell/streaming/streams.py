@@ -119,6 +119,18 @@ def _resolve(spark: SparkSession, table: str, schema: str, keys: list[str], fiel
     return _latest(log, keys, fields)
 
 
+def _added(spark: SparkSession, table: str, schema: str, batch_id: int | None = None) -> DataFrame:
+    """Amounts that add up to the totals through ``batch_id`` (all batches when None): last snapshot plus later deltas."""
+    deltas = _read_changes(spark, table, schema)
+    last = _last_snapshot(spark, table, batch_id)
+    if batch_id is not None:
+        deltas = deltas.where(F.col("batch_id") <= batch_id)
+    if last >= 0:
+        snapshot = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(_snapshot_dir(table, last))
+        deltas = snapshot.unionByName(deltas.where(F.col("batch_id") > last))
+    return deltas
+
+
 # ---- word counts -------------------------------------------------------------------
 
 _COUNTS = "word STRING, count BIGINT"
@@ -159,24 +171,52 @@ def write_word_count_snapshot(spark: SparkSession, table: str, target: str) -> s
 # ---- inverted index ----------------------------------------------------------------
 
 _FREQUENCIES = "word STRING, path STRING, tf BIGINT"
+_SECTION_BYTES = 1 << 20
+_TASK_LINES = 40_000
+_TASK_FREQUENCIES = 500_000
+
+
+def _section_frequencies(lines: DataFrame) -> DataFrame:
+    """(word, path, tf) of each section of a file; a word has a row in every section that holds it.
+
+    Lines are dealt out by section before they are split into words, so a task counts
+    about ``_TASK_LINES`` lines, however large the arriving files are.
+    """
+    section = F.floor(F.col("line_offset") / _SECTION_BYTES).alias("section")
+    dealt = lines.select("path", section, "line").repartition(1 + lines.count() // _TASK_LINES, "path", "section")
+    return (text_ops.words(dealt, keep=("path", "section")).groupBy("path", "section", "word")
+            .agg(F.count(F.lit(1)).alias("tf")).select("word", "path", "tf"))
+
+
+def _total_frequencies(spark: SparkSession, table: str, batch_id: int | None = None) -> DataFrame:
+    """(word, path, tf) over all batches through ``batch_id``, with the rows of a word in one partition."""
+    added = _added(spark, table, _FREQUENCIES, batch_id)
+    return (added.repartition(1 + added.count() // _TASK_FREQUENCIES, "word")
+            .groupBy("word", "path").agg(F.sum("tf").alias("tf")))
 
 
 def start_inverted_index(spark: SparkSession, source: str, table: str, checkpoint: str,
                          files_per_batch: int | None = None, available_now: bool = True,
                          snapshot_every: int = 8) -> StreamingQuery:
-    """Running term frequencies per (word, path); lines of one file may arrive in any batch."""
-    tf = text_ops.term_frequencies(read_arrivals(spark, source, TEXT_LINES_SCHEMA, files_per_batch))
+    """Per batch: the term frequencies it adds, to ``table``; lines of one file may arrive in any batch.
+
+    Readers add them up, so no task holds the index in memory.  Every ``snapshot_every``
+    batches the totals are written as a snapshot.
+    """
+    lines = read_arrivals(spark, source, TEXT_LINES_SCHEMA, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, table, batch_id)
-        _snapshot_if_due(spark, table, _FREQUENCIES, ["word", "path"], ["tf"], batch_id, snapshot_every)
+        _write_batch(_section_frequencies(batch), table, batch_id)
+        if (batch_id + 1) % snapshot_every == 0:
+            (_total_frequencies(spark, table, batch_id).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").parquet(_snapshot_dir(table, batch_id)))
 
-    return _start(tf, handle, checkpoint, "update", available_now)
+    return _start(lines, handle, checkpoint, "append", available_now)
 
 
 def read_inverted_index(spark: SparkSession, table: str) -> DataFrame:
-    """(word, postings, postings_text) from the newest frequency of every (word, path)."""
-    return text_ops.postings_from_frequencies(_resolve(spark, table, _FREQUENCIES, ["word", "path"], ["tf"]))
+    """(word, postings, postings_text) from the total frequency of every (word, path)."""
+    return text_ops.postings_from_frequencies(_total_frequencies(spark, table))
 
 
 # ---- person ages -------------------------------------------------------------------
@@ -185,15 +225,8 @@ _AGE_COUNTS = "age INT, count BIGINT"
 
 
 def _age_totals(spark: SparkSession, counts_table: str, batch_id: int | None = None) -> DataFrame:
-    """Per-age totals through ``batch_id`` (all batches when None): last snapshot plus later deltas."""
-    deltas = _read_changes(spark, counts_table, _AGE_COUNTS)
-    last = _last_snapshot(spark, counts_table, batch_id)
-    if batch_id is not None:
-        deltas = deltas.where(F.col("batch_id") <= batch_id)
-    if last >= 0:
-        snapshot = spark.read.schema(f"{_AGE_COUNTS}, batch_id BIGINT").parquet(_snapshot_dir(counts_table, last))
-        deltas = snapshot.unionByName(deltas.where(F.col("batch_id") > last))
-    return deltas.groupBy("age").agg(F.sum("count").alias("count"))
+    """Per-age totals through ``batch_id`` (all batches when None)."""
+    return _added(spark, counts_table, _AGE_COUNTS, batch_id).groupBy("age").agg(F.sum("count").alias("count"))
 
 
 def start_age_histogram(spark: SparkSession, source: str, counts_table: str, quarantine: str, checkpoint: str,
