@@ -50,6 +50,21 @@ def test_search_scores_and_ties_match_python(spark):
     assert_same(search.search_files(spark, index, queries, k=2).collect(), expected)
 
 
+def test_index_counts_lines_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(ops, "_TASK_LINES", 10)
+    # Made-up lines: files a and b and lines without a path stand in several partitions, some lines are repeated.
+    rows = [(path, line) for path in ("a", "b", None) for line in ["tea cup tea", "red", None, "", "red"] * 4]
+    lines = spark.createDataFrame(rows, LINES).repartition(3)
+    want = Counter((word, path) for path, line in rows for word in (line or "").split())
+    folder = search.write_search_index(lines, new_path(spark, "index"))
+    got = search.read_postings(spark, folder).collect()
+    assert {(r.word, r.path): r.tf for r in got} == want and len(got) == len(want)
+    # Reading tasks pass lines on: nothing is aggregated before the lines are dealt out, and no words are shuffled after it.
+    plan = ops.part_frequencies(lines, 7)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("REPARTITION_BY_NUM", 1)
+    assert "Aggregate" in above and "Aggregate" not in below and above.count("Exchange") == 1
+
+
 def test_neighbouring_words(spark):
     rows = spark.createDataFrame([("x", "a a a"), ("x", "a"), ("y", "b a\tc"), ("y", None), ("y", "")], LINES)
     pairs = ops.word_pairs(rows)

search_files: deal lines out to small tasks before counting their words

Symptom: writing the search index spills to disk; each reading task holds the counts of all words it reads, with the file's name on each.
Evidence: on 8.2 million lines (0.53 GB of Parquet, local[6], 5 GB heap) the reading stage spilled 551 MB to disk and took up to 688 MB of a task's memory; sorting the postings spilled 46 MB more.
Fix: reading tasks pass their lines on, dealt out by document, and words are counted in tasks of about 40,000 lines. The counts are kept on disk while the index is written (about 450 MB here), so that choosing where to cut it does not count them again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 748 -> 809 s, shuffle 2.19 -> 1.69 GB, spill 0.11 -> 0.00 GB, read 0.80 -> 1.68 GB, longest task 37 -> 4 s, peak JVM execution memory of a task 671 -> 185 MB; at 6 GB of input CPU 3636 -> 3504 s, shuffle 13.41 -> 10.73 GB, spill 3.18 -> 0.00 GB, read 4.72 -> 10.22 GB, longest task 58 -> 8 s, peak JVM execution memory of a task 1208 -> 336 MB; with hot keys, at 1 GB of input CPU 696 -> 712 s, shuffle 1.92 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.61 GB, longest task 28 -> 5 s, peak JVM execution memory of a task 638 -> 185 MB.

@@ -10,11 +10,12 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.tokens import TOKEN_PATTERN
-from .text import term_frequencies
+from .text import add_parts, part_frequencies, task_count
 
 # How soon further occurrences of a word stop counting, and how much long files are held back.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
@@ -26,10 +27,16 @@ def write_search_index(lines: DataFrame, folder: str, doc: str = "path", text: s
     Lines of one document may stand anywhere; NULL lines and documents without a token
     are not indexed.
     """
-    postings = term_frequencies(lines, doc, text).select("word", F.col(doc).alias("path"), "tf")
-    # Cut by word and path, so that a word in every file spreads over several parts.
-    (postings.repartitionByRange("word", "path").sortWithinPartitions("word", "path")
-     .write.mode("errorifexists").parquet(f"{folder}/postings"))
+    tasks = task_count(lines)
+    # Kept on disk while the index is written, since Spark reads it twice: to choose where to cut, and to cut.
+    parts = (part_frequencies(lines, tasks, doc, text).select("word", F.col(doc).alias("path"), "tf")
+             .persist(StorageLevel.DISK_ONLY))
+    try:
+        # Cut by word and path, so that a word in every file spreads over several parts.
+        (add_parts(parts.repartitionByRange(tasks, "word", "path")).sortWithinPartitions("word", "path")
+         .write.mode("errorifexists").parquet(f"{folder}/postings"))
+    finally:
+        parts.unpersist()
     (read_postings(lines.sparkSession, folder).groupBy("path").agg(F.sum("tf").alias("length"))
      .write.mode("errorifexists").parquet(f"{folder}/documents"))
     return folder

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from ..functions.tokens import tokens
 
+# About so many lines are counted by one task, so that its counts fit in memory however large the table is.
+_TASK_LINES = 40_000
+
 
 def tokenize(df: DataFrame, text: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One row per token occurrence: the ``keep`` columns, 0-based ``position`` and ``word``."""
@@ -36,6 +39,29 @@ def term_frequencies(df: DataFrame, doc: str = "path", text: str = "line") -> Da
             .select("word", doc, "tf"))
 
 
+def task_count(df: DataFrame) -> int:
+    """Among how many tasks to divide these lines, which are counted here and now."""
+    return 1 + df.count() // _TASK_LINES
+
+
+def part_frequencies(df: DataFrame, tasks: int, doc: str = "path", text: str = "line") -> DataFrame:
+    """(word, doc, tf) of each part of a document; a word has a row in every part that holds it.
+
+    A part is what a document has among ``_TASK_LINES`` lines read in a row.  Lines are dealt
+    out by part before they are split into words, so a reading task passes them on and holds
+    no counts, and a document with a tenth of all lines is counted by many tasks.
+    """
+    block = F.floor(F.monotonically_increasing_id() / _TASK_LINES)
+    part = F.struct(F.col(doc).alias("doc"), block.alias("block")).alias("part")
+    dealt = df.select(part, text).repartition(tasks, "part")
+    return term_frequencies(dealt, "part", text).select("word", F.col("part.doc").alias(doc), "tf")
+
+
+def add_parts(parts: DataFrame, doc: str = "path") -> DataFrame:
+    """(word, doc, tf) of whole documents, without a shuffle where ``parts`` are partitioned by word."""
+    return parts.groupBy("word", doc).agg(F.sum("tf").alias("tf"))
+
+
 def render_postings(postings: Column, doc: str = "path") -> Column:
     """``doc:tf`` entries joined by ';' with no final ';'."""
     return F.array_join(
