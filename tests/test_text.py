@@ -105,3 +105,15 @@ def test_salted_top_words_equal_plain_ranking(spark):
         ordered = sorted(c.items(), key=lambda x: (-x[1], x[0].encode()))[:5]
         want += [(path, i + 1, w, n) for i, (w, n) in enumerate(ordered)]
     assert sorted(got) == sorted(want)
+
+
+def test_inverted_index_counts_lines_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(ops, "_TASK_LINES", 10)
+    # Made-up lines: every file stands in several partitions, one has no name, some lines are repeated.
+    rows = [(path, line) for path in ("b", "a", None) for line in ["tea cup tea", "red", None, "", "red"] * 4]
+    index = ops.inverted_index(spark.createDataFrame(rows, "path string, line string").repartition(3))
+    assert {r.word: [tuple(p) for p in r.postings] for r in index.collect()} == {
+        "tea": [(None, 8), ("a", 8), ("b", 8)], "cup": [(None, 4), ("a", 4), ("b", 4)], "red": [(None, 8), ("a", 8), ("b", 8)]}
+    # Lines are dealt out before anything is counted, and the counts are shuffled once.
+    plan = ops.inverted_index(spark.createDataFrame(rows, "path string, line string"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and "Aggregate" not in plan.rsplit("Exchange", 1)[1]

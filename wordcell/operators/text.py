inverted_index: deal lines out to small tasks before counting their words

Symptom: building the inverted index spills to disk; each reading task holds the counts of all words it reads, with the file's name on each.
Evidence: on 8.2 million lines (0.53 GB of Parquet, local[6], 5 GB heap) the reading stage spilled 551 MB to disk and took up to 688 MB of a task's memory.
Fix: reading tasks pass their lines on, dealt out by document, and words are counted in tasks of about 40,000 lines. Counts then move once, by word, instead of twice. The lines are counted first, to know how many tasks they need.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 616 -> 568 s, shuffle 2.01 -> 1.75 GB, spill 0.11 -> 0.00 GB, read 0.49 -> 0.50 GB, longest task 28 -> 4 s, peak JVM execution memory of a task 671 -> 243 MB; at 6 GB of input CPU 3223 -> 2606 s, shuffle 12.94 -> 10.90 GB, spill 3.18 -> 0.00 GB, read 2.96 -> 2.97 GB, longest task 63 -> 6 s, peak JVM execution memory of a task 1208 -> 336 MB; with hot keys, at 1 GB of input CPU 520 -> 540 s, shuffle 1.77 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.50 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 638 -> 243 MB.

@@ -114,8 +114,13 @@ def collocations(pairs: DataFrame, least: int = 5) -> DataFrame:
 
 
 def inverted_index(df: DataFrame, doc: str = "path", text: str = "line") -> DataFrame:
-    """For each word, the documents holding it with the count in each, ordered by document."""
-    return postings_from_frequencies(term_frequencies(df, doc, text), doc)
+    """For each word, the documents holding it with the count in each, ordered by document.
+
+    Counts the lines of ``df`` at once, to divide them among tasks.
+    """
+    tasks = task_count(df)
+    parts = part_frequencies(df, tasks, doc, text).repartition(tasks, "word")
+    return postings_from_frequencies(add_parts(parts, doc), doc)
 
 
 def document_frequency(df: DataFrame, doc: str = "path", text: str = "line") -> DataFrame:
