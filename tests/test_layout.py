@@ -5,6 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 
+from wordcell.operators import text
 from wordcell.plans import jobs, pairs
 from wordcell.sources.cells import write_cells
 from wordcell.sources.text import write_routed
@@ -31,6 +32,19 @@ def test_sorted_word_count_files_ascend_in_name_order(spark, sf001):
     assert enc == sorted(enc) and len(set(enc)) == len(enc)
 
 
+def test_index_files_ascend_and_their_number_grows_with_the_lines(spark, sf001, monkeypatch):
+    monkeypatch.setattr(text, "_TASK_LINES", 400)
+    source, files = f"{sf001}/text_lines.parquet", {}
+    for tasks in (20, 1):
+        lines = new_path(spark, "few-lines")
+        spark.read.parquet(source).limit(400 * tasks - 1).write.parquet(lines)
+        out = jobs.inverted_index_job(spark, lines, new_path(spark, "index-layout"), fmt="parquet")
+        files[tasks] = _parts(out, ext=".txt")
+        words = [line.split(b"\t", 1)[0] for f in files[tasks] for line in open(f, "rb").read().split(b"\n")[:-1]]
+        assert words == sorted(set(words)) and words
+    assert len(files[1]) == 1 and len(files[20]) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_routed_files_each_sorted(spark, sf001):
     out = new_path(spark, "routed-layout")
     write_routed(pairs.parse_int_pairs(spark, sf001).select("first", "second"), out)

inverted_index_job: sort the index in small tasks and build it only once

Symptom: the job spills to disk while it counts words, and builds the index twice, because sorting first reads it to choose where to cut; a sorting task holds a large piece of the index.
Evidence: on 8.2 million lines (0.53 GB of Parquet, local[6], 5 GB heap) the version before words were counted in small tasks spilled 551 MB and took up to 688 MB of a task's memory, and up to 471 MB in the last sort; building the postings took 95 s of CPU, twice.
Fix: the index is kept on disk while it is written (about 360 MB here), and is sorted in as many tasks as count the words.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 778 -> 666 s, shuffle 2.39 -> 2.13 GB, spill 0.11 -> 0.00 GB, read 3.29 -> 4.09 GB, longest task 38 -> 5 s, peak JVM execution memory of a task 671 -> 243 MB; at 6 GB of input CPU 4133 -> 3075 s, shuffle 15.14 -> 13.17 GB, spill 3.18 -> 0.00 GB, read 19.78 -> 25.18 GB, longest task 68 -> 5 s, peak JVM execution memory of a task 1208 -> 336 MB; with hot keys, at 1 GB of input CPU 748 -> 616 s, shuffle 2.10 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 3.62 GB, longest task 23 -> 4 s, peak JVM execution memory of a task 638 -> 243 MB.

@@ -113,12 +113,12 @@ def collocations(pairs: DataFrame, least: int = 5) -> DataFrame:
             .select("first", "second", "count", pmi.alias("pmi")))
 
 
-def inverted_index(df: DataFrame, doc: str = "path", text: str = "line") -> DataFrame:
+def inverted_index(df: DataFrame, doc: str = "path", text: str = "line", tasks: int | None = None) -> DataFrame:
     """For each word, the documents holding it with the count in each, ordered by document.
 
-    Counts the lines of ``df`` at once, to divide them among tasks.
+    Counts the lines of ``df`` at once to divide them among tasks, unless ``tasks`` says how many.
     """
-    tasks = task_count(df)
+    tasks = tasks or task_count(df)
     parts = part_frequencies(df, tasks, doc, text).repartition(tasks, "word")
     return postings_from_frequencies(add_parts(parts, doc), doc)
 

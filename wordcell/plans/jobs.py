@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +72,15 @@ def word_count_job(spark: SparkSession, source: str, output: str, fmt: str = "te
 
 def inverted_index_job(spark: SparkSession, source: str, output: str, fmt: str = "text") -> str:
     """Write ``word TAB path:n;path:n`` lines sorted by word; the output is replaced."""
-    index = text_ops.inverted_index(_text_input(spark, source, fmt, True)).orderBy("word")
-    return write_key_values(index, "word", "postings_text", output, mode="overwrite")
+    lines = _text_input(spark, source, fmt, True)
+    tasks = text_ops.task_count(lines)
+    # Kept on disk while it is written, since sorting reads it twice: to choose where to cut, and to cut.
+    index = text_ops.inverted_index(lines, tasks=tasks).select("word", "postings_text").persist(StorageLevel.DISK_ONLY)
+    try:
+        ordered = index.repartitionByRange(tasks, "word").sortWithinPartitions("word")
+        return write_key_values(ordered, "word", "postings_text", output, mode="overwrite")
+    finally:
+        index.unpersist()
 
 
 def secondary_sort_job(spark: SparkSession, source: str, output: str, quarantine: str) -> str:
